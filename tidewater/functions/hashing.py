@@ -1,0 +1,73 @@
+"""Feature hashing that agrees with Spark ML's ``HashingTF``.
+
+``HashingTF`` buckets a term by the standard MurmurHash3 (x86, 32-bit) of its UTF-8
+bytes with seed 42.  Spark SQL's ``hash`` treats the trailing bytes differently, so
+long-form feature tables use this helper instead; it runs as a vectorised pandas UDF
+and memoises each distinct term within an Arrow batch.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_M = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _M
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3 (x86) of ``data``."""
+    h = seed & _M
+    n = len(data)
+    body = n - (n % 4)
+    for i in range(0, body, 4):
+        k = int.from_bytes(data[i : i + 4], "little")
+        k = (k * _C1) & _M
+        k = _rotl(k, 15)
+        k = (k * _C2) & _M
+        h ^= k
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _M
+    tail = data[body:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = (k * _C1) & _M
+        k = _rotl(k, 15)
+        k = (k * _C2) & _M
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _M
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _M
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket(term, num_buckets: int, seed: int = 42) -> Column:
+    """Bucket of a term: the non-negative remainder of its hash modulo ``num_buckets``."""
+
+    @F.pandas_udf(T.IntegerType())
+    def bucket(terms: pd.Series) -> pd.Series:
+        memo: dict[str, int] = {}
+        out = []
+        for t in terms:
+            if t is None:
+                out.append(None)
+                continue
+            b = memo.get(t)
+            if b is None:
+                b = murmur3_32(t.encode("utf-8"), seed) % num_buckets
+                memo[t] = b
+            out.append(b)
+        return pd.Series(out, dtype="Int32")
+
+    term = F.col(term) if isinstance(term, str) else term
+    return bucket(term)

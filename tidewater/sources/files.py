@@ -1,7 +1,7 @@
 """Readers and writers for the delimited, JSON and text files the jobs exchange.
 
 All readers take a declared schema.  Writers keep values byte-for-byte: the CSV writer
-does not trim white space, quotes every field, and uses doubled quotes inside fields,
+does not trim white space, quotes fields that need it, and uses doubled quotes inside fields,
 so a multi-line text with commas, quotes, tabs or edge spaces reads back unchanged.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Stands for null while parsing, so that only an unquoted empty field reads as null.
+NULL_SENTINEL = "\u0000"
 
 # Options shared by the CSV writer and reader so that a round trip is lossless.
 _CSV_COMMON = {
@@ -44,7 +46,8 @@ def read_csv(
     reader = spark.read.schema(schema).options(**_CSV_COMMON)
     reader = reader.option("header", str(header).lower()).option("sep", sep)
     reader = reader.option("multiLine", str(multi_line).lower()).option("encoding", encoding)
-    reader = reader.option("emptyValue", "").option("nullValue", None)
+    # An unquoted empty field is null; a quoted empty field is the empty string.
+    reader = reader.option("nullValue", NULL_SENTINEL).option("emptyValue", "")
     if drop_malformed:
         reader = reader.option("mode", "DROPMALFORMED").option("columnPruning", "false")
     else:
@@ -53,7 +56,7 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
-    """Write CSV with every field quoted and no white-space trimming.
+    """Write CSV without white-space trimming; fields holding separators are quoted.
 
     Null is written as an empty unquoted field and an empty string as ``""``, so the
     two stay distinct when read back with :func:`read_csv`.
@@ -62,8 +65,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
         df.write.mode(mode)
         .options(**_CSV_COMMON)
         .option("header", str(header).lower())
-        .option("quoteAll", "true")
-        .option("nullValue", None)
         .option("emptyValue", '""')
         .csv(path)
     )
