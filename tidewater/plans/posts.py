@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.posts import full_text, is_original_in, lat, lon, or_none, tracked
 from tidewater.operators.deliveries import earliest_delivery, latest_delivery
+from tidewater.operators.ids import with_row_ids
 from tidewater.operators.places import with_country
 from tidewater.sources.tables import read_table
-from tidewater.workspace import checkpoint_root, run_folder
+from tidewater.workspace import run_folder
 
 DEFAULT_HASHTAG = "#ClimateWeek"
 DEFAULT_PHRASES = ("global warming",)
@@ -165,37 +166,6 @@ def latest_state(spark: SparkSession, state_path: str) -> DataFrame:
     return spark.read.parquet(_versions(state_path)[-1])
 
 
-# ---------------------------------------------------------------------------------
-# Consecutive ids in arrival order
-# ---------------------------------------------------------------------------------
-
-
-def with_row_ids(df: DataFrame, order: list[str], id_col: str = "id") -> DataFrame:
-    """Number rows 1..n without gaps in ``order``, spread over many tasks.
-
-    Rows are range-partitioned and sorted on ``order``; each task numbers its rows,
-    the per-partition counts (one row per partition) give each partition's offset, and
-    the offsets are broadcast back.  The sorted, numbered rows are checkpointed so that
-    both uses see the same partition contents.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_p"),
-        F.monotonically_increasing_id().alias("_m"),
-    ).checkpoint(eager=True)
-    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
-    return tagged.join(F.broadcast(offsets), on="_p").select(
-        (F.col("_off") + local + 1).alias(id_col), *df.columns
-    )
-
-
 # ---------------------------------------------------------------------------------
 # JSON records for the scoring stream
 # ---------------------------------------------------------------------------------
