@@ -31,18 +31,17 @@ MERGED_COLUMNS = ["id_str", "tweet", "opinion", "country"]
 
 def logged_posts(posts: DataFrame) -> DataFrame:
     """The post log: tracked English statuses, earliest delivery, stream-cleaned text."""
-    hits = posts.filter(tracked(TRACKED_PHRASES, ("en",)))
-    first = earliest_delivery(hits)
-    return first.select(
+    hits = posts.filter(tracked(TRACKED_PHRASES, ("en",))).select(
         "id_str",
+        "received_at",
+        "created_at",
         clean_stream_text(full_text()).alias("tweet"),
         F.col("user.location").alias("user_location"),
         or_none("user.location").alias("location"),
         lon().alias("lon"),
         lat().alias("lat"),
-        "created_at",
-        "received_at",
     )
+    return earliest_delivery(hits)
 
 
 def attach_opinions(logged: DataFrame, results: DataFrame, aliases: DataFrame) -> DataFrame:

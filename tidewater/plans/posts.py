@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.posts import full_text, is_original_in, lat, lon, or_none, tracked
+from tidewater.functions.posts import full_text, lat, lon, or_none, tracked
 from tidewater.operators.deliveries import earliest_delivery, latest_delivery
 from tidewater.operators.ids import with_row_ids
 from tidewater.operators.places import with_country
@@ -31,8 +31,9 @@ DEFAULT_LANGS = ("en",)
 
 def flatten_posts(posts: DataFrame) -> DataFrame:
     """One row per status from its latest delivery: author, time, full text, place."""
-    return latest_delivery(posts).select(
+    slim = posts.select(
         "id_str",
+        "received_at",
         F.col("user.id").alias("user_id"),
         F.col("user.screen_name").alias("screen_name"),
         "created_at",
@@ -42,6 +43,7 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
         lat().alias("lat"),
         "lang",
     )
+    return latest_delivery(slim).drop("received_at")
 
 
 def search_posts(posts: DataFrame, hashtag: str = DEFAULT_HASHTAG, k: int = 100) -> DataFrame:
@@ -50,14 +52,21 @@ def search_posts(posts: DataFrame, hashtag: str = DEFAULT_HASHTAG, k: int = 100)
     Values come from each status's latest delivery.  The newest-first limit is a
     partial top-k per task, so only ``k`` rows per task reach the final merge.
     """
-    latest = latest_delivery(posts)
-    hit = F.lower(full_text()).contains(hashtag.lower())
-    chosen = latest.filter(is_original_in("en") & hit).select(
+    slim = posts.select(
         "id_str",
-        F.col("user.screen_name").alias("screen_name"),
+        "received_at",
         "created_at",
+        "lang",
+        F.col("retweeted_status").isNotNull().alias("_repost"),
+        F.col("in_reply_to_status_id").isNotNull().alias("_reply"),
+        F.col("user.screen_name").alias("screen_name"),
         full_text().alias("text"),
     )
+    latest = latest_delivery(slim)
+    hit = F.lower(F.col("text")).contains(hashtag.lower())
+    chosen = latest.filter(
+        (F.col("lang") == "en") & ~F.col("_repost") & ~F.col("_reply") & hit
+    ).select("id_str", "screen_name", "created_at", "text")
     id_num = F.col("id_str").try_cast(T.DecimalType(38, 0))
     return chosen.orderBy(F.col("created_at").desc(), id_num.desc()).limit(k)
 
@@ -199,7 +208,6 @@ def utc_iso(ts) -> F.Column:
 
 def encode_records(posts: DataFrame) -> DataFrame:
     """One five-field JSON record per status, from its latest delivery."""
-    latest = latest_delivery(posts)
     rec = F.struct(
         full_text().alias("tweet"),
         F.col("coordinates"),
@@ -207,7 +215,8 @@ def encode_records(posts: DataFrame) -> DataFrame:
         F.col("retweet_count"),
         F.col("favorite_count"),
     )
-    return latest.select("id_str", F.to_json(rec, {"ignoreNullFields": "false"}).alias("record"))
+    slim = posts.select("id_str", "received_at", F.to_json(rec, {"ignoreNullFields": "false"}).alias("record"))
+    return latest_delivery(slim).select("id_str", "record")
 
 
 def decode_records(df: DataFrame, column: str = "record") -> DataFrame:
