@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, rows_of, sql_rows
 from tidewater.plans import posts as ps
+from tidewater.functions.posts import full_text, tracked
+from tidewater.operators.places import with_country
 from tidewater.sources.tables import read_table
 
 CASES = [
@@ -24,3 +26,50 @@ def test_queries_match_sql(spark, sf001, odd):
                 assert_same(fn(spark, folder), folder, sql)
             except AssertionError as e:
                 raise AssertionError(f"{fn.__name__} on {folder}: {e}") from None
+
+
+def test_state_upsert_is_order_free_and_idempotent(spark, odd, scratch):
+    posts = read_table(spark, odd, "posts")
+    whole = f"{scratch}/whole"
+    ps.upsert_state(spark, whole, posts, "all")
+    want = rows_of(ps.latest_state(spark, whole).select(*ps.STATE_COLUMNS))
+
+    parts = posts.randomSplit([0.3, 0.3, 0.4], seed=7)
+    split = f"{scratch}/split"
+    for i in (2, 0, 1):
+        ps.upsert_state(spark, split, parts[i], f"part{i}")
+    ps.upsert_state(spark, split, parts[0], "part0")
+    assert rows_of(ps.latest_state(spark, split).select(*ps.STATE_COLUMNS)) == want
+
+
+def test_record_json_decodes_without_loss(spark, odd):
+    posts = read_table(spark, odd, "posts")
+    rec = ps.encode_records(posts)
+    decoded = ps.decode_records(rec).select(
+        "id_str", "tweet", F.to_json("coordinates").alias("c"), "created_at", "retweet_count", "favorite_count"
+    )
+    want = ps.latest_delivery(
+        posts.select(
+            "id_str", "received_at", full_text().alias("tweet"), F.to_json("coordinates").alias("c"),
+            "created_at", "retweet_count", "favorite_count",
+        )
+    ).drop("received_at")
+    assert rows_of(decoded) == rows_of(want.select(*decoded.columns))
+    keys = {tuple(sorted(json.loads(r.record).keys())) for r in rec.collect()}
+    assert keys == {("coordinates", "created_at", "favorite_count", "retweet_count", "tweet")}
+
+
+def test_approx_authors_within_five_percent(spark, sf001):
+    posts = read_table(spark, sf001, "posts")
+    aliases = read_table(spark, sf001, "place_aliases")
+    got = {r.country: r.authors for r in ps.approx_authors_by_country(posts, aliases).collect()}
+    hits = posts.filter(tracked(ps.DEFAULT_PHRASES, ps.DEFAULT_LANGS)).select(
+        F.col("user.id").alias("a"), F.col("user.location").alias("loc")
+    )
+    exact = with_country(hits, aliases, "loc", "country").groupBy("country").agg(
+        F.countDistinct("a").alias("n")
+    )
+    want = {r.country: r.n for r in exact.collect()}
+    assert set(got) == set(want)
+    for c, n in want.items():
+        assert got[c] >= 1 and abs(got[c] - n) <= 0.05 * n

@@ -138,8 +138,17 @@ def train_polarity(
 
 
 def read_polarity_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the corpus as headerless CSV with six named string columns."""
-    return read_csv(spark, path, POLARITY_CORPUS, header=False, multi_line=False)
+    """Read the corpus as headerless CSV with six named string columns.
+
+    Quoted fields may hold line breaks, so files are parsed whole (one task per file).
+    """
+    return read_csv(spark, path, POLARITY_CORPUS, header=False, multi_line=True)
+
+
+def train_polarity_file(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
+    """The polarity training job over a headerless corpus CSV; outputs go under ``out``."""
+    corpus = read_polarity_csv(spark, csv_path)
+    return train_polarity(spark, corpus, f"{out}/polarity.model", report_dir=out)
 
 
 # ---------------------------------------------------------------------------------

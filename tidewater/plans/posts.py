@@ -6,11 +6,10 @@ Every job that needs one row per status collapses repeated deliveries with a
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from tidewater.functions.posts import full_text, lat, lon, or_none, tracked
 from tidewater.operators.deliveries import earliest_delivery, latest_delivery
@@ -134,45 +133,60 @@ def merge_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def _versions(state_path: str) -> list[str]:
-    if not os.path.isdir(state_path):
+def _manifest(spark: SparkSession, state_path: str) -> list[tuple[str, str]]:
+    """(version folder, batch id) lines of the state table, oldest first."""
+    try:
+        lines = spark.read.text(f"{state_path}/_manifest").collect()
+    except AnalysisException:
         return []
-    names = sorted(n for n in os.listdir(state_path) if n.startswith("v"))
-    return [f"{state_path}/{n}" for n in names]
-
-
-def _batches_applied(spark: SparkSession, state_path: str) -> set[str]:
-    log = f"{state_path}/_batches"
-    if not os.path.exists(log):
-        return set()
-    return {r[0] for r in spark.read.text(log).collect()}
+    entries = sorted(tuple(r[0].split("\t", 1)) for r in lines)
+    return [(v, b) for v, b in entries]
 
 
 def upsert_state(spark: SparkSession, state_path: str, batch: DataFrame, batch_id: str) -> str:
     """Insert new statuses and update existing ones from one batch of deliveries.
 
-    Each upsert writes a new version of the state table (the previous version stays
-    readable until the new one is complete) and records ``batch_id``; replaying a
-    batch that is already recorded changes nothing, so a retried run cannot count a
-    delivery twice.  Returns the path of the current version.
+    Each upsert writes a new version of the state table next to the previous one and
+    then records (version, batch id) in the table's manifest; readers use the last
+    recorded version, so a run that dies mid-write leaves the table as it was.
+    Replaying a batch that is already recorded changes nothing, so a retried run
+    cannot count a delivery twice.  Works on any file system Spark can write to.
     """
-    versions = _versions(state_path)
-    if batch_id in _batches_applied(spark, state_path):
-        return versions[-1]
+    entries = _manifest(spark, state_path)
+    for version, done in entries:
+        if done == batch_id:
+            return entries[-1][0]
     incoming = delivery_state(batch)
-    if versions:
-        current = spark.read.parquet(versions[-1]).select(*STATE_COLUMNS)
+    if entries:
+        current = spark.read.parquet(f"{state_path}/{entries[-1][0]}").select(*STATE_COLUMNS)
         incoming = current.unionByName(incoming)
-    target = f"{state_path}/v{len(versions) + 1:06d}"
-    merge_state(incoming).write.mode("errorifexists").parquet(target)
-    spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").text(
-        f"{state_path}/_batches"
+    version = f"v{len(entries) + 1:06d}"
+    merge_state(incoming).write.mode("overwrite").parquet(f"{state_path}/{version}")
+    spark.createDataFrame([(f"{version}\t{batch_id}",)], "value string").write.mode("append").text(
+        f"{state_path}/_manifest"
     )
-    return target
+    return version
 
 
 def latest_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.parquet(_versions(state_path)[-1])
+    entries = _manifest(spark, state_path)
+    if not entries:
+        return spark.createDataFrame([], delivery_state_schema())
+    return spark.read.parquet(f"{state_path}/{entries[-1][0]}")
+
+
+def delivery_state_schema() -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("id_str", T.StringType()),
+            T.StructField("created_at", T.TimestampType()),
+            T.StructField("first_received_at", T.TimestampType()),
+            T.StructField("last_received_at", T.TimestampType()),
+            T.StructField("deliveries", T.LongType()),
+            T.StructField("retweet_count", T.LongType()),
+            T.StructField("favorite_count", T.LongType()),
+        ]
+    )
 
 
 # ---------------------------------------------------------------------------------
