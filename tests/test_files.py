@@ -1,5 +1,4 @@
 import glob
-import os
 
 from pyspark.sql import types as T
 

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, rows_of, sql_rows
+from tests.oracle import assert_same, rows_of
 from tidewater.plans import posts as ps
 from tidewater.functions.posts import full_text, tracked
 from tidewater.operators.places import with_country
