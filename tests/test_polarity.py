@@ -64,3 +64,16 @@ def test_training_beats_majority(spark, sf001):
     majority = max(shares)
     # weighted F1 of always predicting the majority class
     assert row.weighted_f1 > majority * 2 * majority / (majority + 1)
+
+
+def test_reloaded_model_predicts_the_same(spark, sf0001, scratch):
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    corpus = read_table(spark, sf0001, "polarity_corpus")
+    model = po.polarity_pipeline(vocab_size=1000, min_df=1).fit(corpus.select("polarity", "text"))
+    model.write().overwrite().save(f"{scratch}/m")
+    again = PipelineModel.load(f"{scratch}/m")
+    a = model.transform(corpus).select("id", F.col("prediction").alias("p1"))
+    b = again.transform(corpus).select("id", F.col("prediction").alias("p2"))
+    assert a.join(b, "id").filter("p1 <> p2").count() == 0

@@ -16,6 +16,8 @@ CASES = [
     (tr.stop_hour_calls_from_tables, tr.STOP_HOUR_CALLS_SQL),
     (tr.headsign_trip_counts_from_tables, tr.HEADSIGN_TRIP_COUNTS_SQL),
     (tr.timetable_load_from_tables, tr.TIMETABLE_LOAD_SQL),
+    (tr.stop_service_span_from_tables, tr.STOP_SERVICE_SPAN_SQL),
+    (tr.route_stop_counts_from_tables, tr.ROUTE_STOP_COUNTS_SQL),
 ]
 
 

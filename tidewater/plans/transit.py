@@ -148,6 +148,38 @@ def headsign_trip_counts(trips: DataFrame) -> DataFrame:
     )
 
 
+def stop_service_span(stoptimes: DataFrame, trips: DataFrame) -> DataFrame:
+    """First arrival and last departure (seconds after midnight) per stop and service.
+
+    Calls are joined to trips on trip_id (every trips row of a listed trip counts);
+    calls without a parsed time are ignored for that bound.  The join shuffles the
+    calls once by trip_id and the min/max aggregate is partial per task.
+    """
+    calls = stoptimes.select(
+        "trip_id",
+        "stop_id",
+        seconds_of_day("arrival_time").alias("arr"),
+        seconds_of_day("departure_time").alias("dep"),
+    )
+    joined = calls.join(trips.select("trip_id", "service_id"), on="trip_id", how="inner")
+    return joined.groupBy("stop_id", "service_id").agg(
+        F.min("arr").alias("first_arrival_s"),
+        F.max("dep").alias("last_departure_s"),
+        F.count(F.lit(1)).alias("calls"),
+    )
+
+
+def route_stop_counts(stoptimes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Number of distinct stops each route serves, over all its trips."""
+    calls = stoptimes.select("trip_id", "stop_id")
+    routes = trips.select("trip_id", "route_id")
+    return (
+        calls.join(routes, on="trip_id", how="inner")
+        .groupBy("route_id")
+        .agg(F.countDistinct("stop_id").alias("stops"))
+    )
+
+
 def stage_calls(stoptimes: DataFrame) -> DataFrame:
     """Type every call and tag it ``loaded`` or ``quarantined`` with a reason.
 
@@ -265,6 +297,14 @@ def headsign_trip_counts_from_tables(spark, root) -> DataFrame:
     return headsign_trip_counts(_t(spark, root, "trips"))
 
 
+def stop_service_span_from_tables(spark, root) -> DataFrame:
+    return stop_service_span(_t(spark, root, "stoptimes"), _t(spark, root, "trips"))
+
+
+def route_stop_counts_from_tables(spark, root) -> DataFrame:
+    return route_stop_counts(_t(spark, root, "stoptimes"), _t(spark, root, "trips"))
+
+
 def timetable_load_from_tables(spark, root, out: str | None = None) -> DataFrame:
     """Load the feed into typed tables under ``out`` and return the loaded calls."""
     out = out or run_folder(spark, "timetable_load")
@@ -356,3 +396,18 @@ WHERE (arrival_time IS NULL OR trim(arrival_time) = ''
   AND regexp_full_match(stop_sequence, '[+-]?[0-9]+')
   AND TRY_CAST(stop_sequence AS INTEGER) IS NOT NULL
 """
+
+STOP_SERVICE_SPAN_SQL = f"""
+SELECT s.stop_id, t.service_id,
+       min({_TIME_SECONDS.format(c='s.arrival_time')}) AS first_arrival_s,
+       max({_TIME_SECONDS.format(c='s.departure_time')}) AS last_departure_s,
+       count(*) AS calls
+FROM stoptimes s JOIN trips t ON s.trip_id = t.trip_id
+GROUP BY 1, 2
+"""
+
+ROUTE_STOP_COUNTS_SQL = """
+SELECT t.route_id, count(DISTINCT s.stop_id) AS stops
+FROM stoptimes s JOIN trips t ON s.trip_id = t.trip_id
+GROUP BY 1
+"""
