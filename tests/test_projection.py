@@ -80,3 +80,18 @@ def test_sample_is_exact_and_reproducible(spark, sf001):
     for row, c in Counter(a).items():
         assert c <= whole[row]
     assert len(pr.corpus_sample(corpus, 10**6, 3).collect()) == corpus.count()
+
+
+def test_sample_copies_follow_hypergeometric_law(spark):
+    from tidewater.operators.splits import sample_n
+
+    rows = [("hot", "en", "train")] * 50 + [(f"t{i}", "fr", "test") for i in range(50)]
+    df = spark.createDataFrame(rows, "text string, lang string, corpus string").repartition(3)
+    counts = []
+    for seed in range(40):
+        got = sample_n(df, 20, seed).collect()
+        assert len(got) == 20
+        counts.append(sum(1 for r in got if r.text == "hot"))
+    mean = sum(counts) / len(counts)
+    # hypergeometric mean 10, standard deviation about 2.0 per draw
+    assert abs(mean - 10) < 5 * 2.01 / len(counts) ** 0.5
