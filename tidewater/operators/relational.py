@@ -38,3 +38,16 @@ def top_values(
     top = counts.orderBy(F.col(name).desc(), F.col(key).asc()).limit(k)
     w = Window.orderBy(F.col(name).desc(), F.col(key).asc())
     return top.withColumn(rank, F.row_number().over(w).cast("int"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition to the session's parallelism when the input has fewer partitions.
+
+    Iterative fits pass over their training table many times; a table read as one
+    or two large splits would run every pass in one or two tasks.  Tables that already
+    have enough partitions are left as they are (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

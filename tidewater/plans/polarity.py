@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.text import nonword_tokens
-from tidewater.operators.relational import value_counts
+from tidewater.operators.relational import spread, value_counts
 from tidewater.operators.splits import hash_split
 from tidewater.operators.textfeatures import categorical_chi2, chi2_survival, vocabulary
 from tidewater.sources.files import read_csv
@@ -124,7 +124,7 @@ def train_polarity(
             "overwrite"
         ).parquet(f"{report_dir}/repeated_texts")
     sided = hash_split(corpus, "text", SPLIT_WEIGHTS, SPLIT_SEED, names=("train", "test"))
-    train = sided.filter(F.col("side") == "train")
+    train = spread(sided.filter(F.col("side") == "train"))
     test = sided.filter(F.col("side") == "test")
     model = polarity_pipeline().fit(train)
     model.write().overwrite().save(model_path)
