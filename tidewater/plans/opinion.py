@@ -162,7 +162,7 @@ REPORT_SCHEMAS = {
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------------
 
 

@@ -191,7 +191,7 @@ def polarity_training_from_tables(spark, root, model_path: str | None = None) ->
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------------
 
 _TOKENS = (

@@ -345,7 +345,7 @@ def hourly_topic_volume_from_tables(spark, root) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------------
 
 LATEST_POSTS = """(SELECT * FROM posts QUALIFY row_number() OVER (

@@ -315,7 +315,7 @@ def timetable_load_from_tables(spark, root, out: str | None = None) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each query returns, used by the tests.
+# The same results stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------------
 
 _TIME_SECONDS = (
