@@ -62,3 +62,37 @@ def test_unquoted_tsv_keeps_leading_quote(spark, scratch):
     schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("lang", T.StringType())])
     got = files.read_tsv(spark, path, schema, quoted=False).collect()
     assert [tuple(r) for r in got] == [('"unclosed start', "en"), ("plain", "fr")]
+
+
+def test_latin1_annotations(spark, scratch):
+    from tidewater.plans.stance import prepare_stance, read_raw_stance
+
+    path = f"{scratch}/raw.csv"
+    # Made-up annotation rows, stored in ISO-8859-1 as the annotation export is.
+    text = 'tweet,existence,existence_confidence\n"été chaud, très",Y,1\n"@a hi",N,0.5\n'
+    with open(path, "wb") as fh:
+        fh.write(text.encode("latin-1"))
+    raw = read_raw_stance(spark, path)
+    assert [tuple(r) for r in raw.collect()] == [("été chaud, très", "Y", "1"), ("@a hi", "N", "0.5")]
+    assert [tuple(r) for r in prepare_stance(raw).collect()] == [("été chaud, très", 1, 1.0)]
+
+
+def test_lexicon_text_file_later_lines_win(spark, scratch):
+    from tidewater.plans.sentiment import lexicon_in_force, read_lexicon_file
+
+    path = f"{scratch}/lexicon.txt"
+    with open(path, "w") as fh:
+        fh.write("good\t1.9\t0.9\t[2, 2]\nbad\t-2.5\t0.5\nGood\t1.0\ngood\t2.3\t1.1\n")
+    got = {r.token: r.valence for r in lexicon_in_force(read_lexicon_file(spark, path)).collect()}
+    assert got == {"good": 2.3, "bad": -2.5, "Good": 1.0}
+
+
+def test_archived_status_json_round_trip(spark, sf0001, scratch):
+    from tidewater.sources.schemas import POSTS
+    from tidewater.sources.tables import read_table
+
+    posts = read_table(spark, sf0001, "posts")
+    files.write_posts_json(posts, f"{scratch}/statuses")
+    back = files.read_posts_json(spark, f"{scratch}/statuses", POSTS)
+    assert back.schema == posts.schema
+    assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0

@@ -157,9 +157,17 @@ def write_bulk_json(df: DataFrame, path: str, index: str, mode: str = "overwrite
     ).text(path)
 
 
-def read_posts_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_posts_json(
+    spark: SparkSession, path: str, schema: T.StructType, timestamp_format: str = TIMESTAMP_FORMAT
+) -> DataFrame:
     """Read archived status objects (JSON lines) with a declared nested schema."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
+    return reader.option("timestampFormat", timestamp_format).json(path)
+
+
+def write_posts_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write status objects as JSON lines with microsecond UTC timestamps."""
+    df.write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
