@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tidewater.workspace import checkpoint_root
 
 
-def with_row_ids(df: DataFrame, order: list[str], id_col: str = "id", start: int = 1) -> DataFrame:
+def with_row_ids(
+    df: DataFrame, order: list[str], id_col: str = "id", start: int = 1, rows_per_partition: int = 2_000_000
+) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in ``order``, over many tasks.
 
+    The number of ranges grows with the row count (``rows_per_partition`` each), so
+    every task sorts a bounded slice however large the table is.
     Rows are range-partitioned and sorted on ``order``; each task numbers its rows,
     the per-partition counts (one row per partition) give each partition's offset, and
     the offsets are broadcast back.  The sorted, numbered rows are checkpointed so that
@@ -18,7 +22,8 @@ def with_row_ids(df: DataFrame, order: list[str], id_col: str = "id", start: int
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    rows = df.count()
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_partition), 1)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ordered.select(
         "*",

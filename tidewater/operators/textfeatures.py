@@ -42,13 +42,16 @@ def vocabulary(
     """The ``size`` most frequent terms found in at least ``min_rows`` rows.
 
     Returns (term, index, occurrences, rows); ties in occurrences are broken by term
-    in code-point order and ``index`` counts from 0 in that order.  Rows containing a
-    term are counted from each row's first occurrence of it, so no row id is needed.
+    in code-point order and ``index`` counts from 0 in that order.  Each row emits its
+    tokens and its distinct tokens in one explode (linear in the row's length), so
+    occurrences and containing rows come from one aggregate without a row id.
     """
-    exploded = docs.select(F.posexplode(tokens).alias("pos", "term"), F.col(tokens).alias("_t"))
-    first = (F.array_position("_t", F.col("term")) == F.col("pos") + 1).cast("int")
+    t = F.col(tokens)
+    each = F.transform(t, lambda x: F.struct(x.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("r")))
+    once = F.transform(F.array_distinct(t), lambda x: F.struct(x.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("r")))
+    exploded = docs.select(F.explode(F.concat(each, once)).alias("e")).select("e.*")
     stats = exploded.groupBy("term").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.sum(first).cast("long").alias("rows")
+        F.sum("o").cast("long").alias("occurrences"), F.sum("r").cast("long").alias("rows")
     )
     top = stats.filter(F.col("rows") >= min_rows).orderBy(
         F.col("occurrences").desc(), F.col("term").asc()
