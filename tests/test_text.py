@@ -111,3 +111,22 @@ def test_country_rules(spark):
     )
     got = [r.country for r in with_country(df, aliases, "loc", "country").collect()]
     assert got == ["Canada", "Other", "None", "Other", "United Kingdom", "United Kingdom"]
+
+
+def test_utc_fields_ignore_session_time_zone(spark):
+    from tidewater.functions.clock import utc_date, utc_hour
+
+    df = spark.createDataFrame([(datetime(2026, 3, 1, 23, 45, 10),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = df.select(
+                F.date_format(utc_hour("ts"), "yyyy-MM-dd HH:mm").alias("h"),
+                utc_date("ts").cast("string").alias("d"),
+                F.unix_seconds(utc_hour("ts")).alias("s"),
+            ).first()
+            assert r.d == "2026-03-01"
+            assert r.s % 3600 == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

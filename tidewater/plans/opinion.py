@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.clock import utc_date
 from tidewater.functions.posts import full_text, lat, lon, or_none, tracked
 from tidewater.functions.text import clean_stream_text
 from tidewater.operators.deliveries import earliest_delivery
@@ -69,7 +70,7 @@ def location_counts(by_pair: DataFrame) -> DataFrame:
 
 
 def daily_opinion_counts(merged: DataFrame) -> DataFrame:
-    return merged.groupBy(F.to_date("created_at").alias("day"), "opinion").agg(
+    return merged.groupBy(utc_date("created_at").alias("day"), "opinion").agg(
         F.count(F.lit(1)).alias("count")
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from tidewater.functions.clock import utc_hour
 from tidewater.functions.posts import full_text, lat, lon, or_none, tracked
 from tidewater.operators.deliveries import earliest_delivery, latest_delivery
 from tidewater.operators.ids import with_row_ids
@@ -288,7 +289,7 @@ def approx_authors_by_country(posts: DataFrame, aliases: DataFrame, rsd: float =
 def hourly_topic_volume(posts: DataFrame) -> DataFrame:
     """Tracked statuses and deliveries per hour of writing (late rows included)."""
     hits = posts.filter(tracked(DEFAULT_PHRASES, DEFAULT_LANGS))
-    return hits.groupBy(F.date_trunc("hour", "created_at").alias("hour_start")).agg(
+    return hits.groupBy(utc_hour("created_at").alias("hour_start")).agg(
         F.countDistinct("id_str").alias("statuses"),
         F.count(F.lit(1)).alias("deliveries"),
     )
