@@ -18,6 +18,7 @@ CASES = [
     (tr.timetable_load_from_tables, tr.TIMETABLE_LOAD_SQL),
     (tr.stop_service_span_from_tables, tr.STOP_SERVICE_SPAN_SQL),
     (tr.route_stop_counts_from_tables, tr.ROUTE_STOP_COUNTS_SQL),
+    (tr.segment_trips_from_tables, tr.SEGMENT_TRIPS_SQL),
 ]
 
 

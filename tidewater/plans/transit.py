@@ -180,6 +180,26 @@ def route_stop_counts(stoptimes: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def segment_trips(stoptimes: DataFrame) -> DataFrame:
+    """Distinct trips running each segment between consecutive stops.
+
+    A segment joins a call to the same trip's call with the next integer
+    stop_sequence; calls whose sequence is not an integer are left out.  Pairing is an
+    equi-join on (trip_id, sequence), so a very long trip is split by adaptive skew
+    handling instead of being gathered into one window.
+    """
+    seq = F.expr("try_cast(stop_sequence AS INT)")
+    calls = stoptimes.select("trip_id", "stop_id", seq.alias("seq")).filter(F.col("seq").isNotNull())
+    calls = calls.distinct()
+    nxt = calls.select(
+        "trip_id", (F.col("seq") - 1).alias("seq"), F.col("stop_id").alias("to_stop")
+    )
+    pairs = calls.join(nxt, on=["trip_id", "seq"], how="inner").select(
+        F.col("stop_id").alias("from_stop"), "to_stop", "trip_id"
+    )
+    return pairs.groupBy("from_stop", "to_stop").agg(F.countDistinct("trip_id").alias("trips"))
+
+
 def stage_calls(stoptimes: DataFrame) -> DataFrame:
     """Type every call and tag it ``loaded`` or ``quarantined`` with a reason.
 
@@ -305,6 +325,10 @@ def route_stop_counts_from_tables(spark, root) -> DataFrame:
     return route_stop_counts(_t(spark, root, "stoptimes"), _t(spark, root, "trips"))
 
 
+def segment_trips_from_tables(spark, root) -> DataFrame:
+    return segment_trips(_t(spark, root, "stoptimes"))
+
+
 def timetable_load_from_tables(spark, root, out: str | None = None) -> DataFrame:
     """Load the feed into typed tables under ``out`` and return the loaded calls."""
     out = out or run_folder(spark, "timetable_load")
@@ -411,3 +435,11 @@ SELECT t.route_id, count(DISTINCT s.stop_id) AS stops
 FROM stoptimes s JOIN trips t ON s.trip_id = t.trip_id
 GROUP BY 1
 """
+
+SEGMENT_TRIPS_SQL = """
+WITH c AS (SELECT DISTINCT trip_id, stop_id, TRY_CAST(stop_sequence AS INTEGER) AS seq
+           FROM stoptimes WHERE TRY_CAST(stop_sequence AS INTEGER) IS NOT NULL)
+SELECT a.stop_id AS from_stop, b.stop_id AS to_stop, count(DISTINCT a.trip_id) AS trips
+FROM c a JOIN c b ON a.trip_id = b.trip_id AND b.seq = a.seq + 1
+GROUP BY 1, 2
+"""
