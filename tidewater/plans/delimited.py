@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.sources.files import concat_by_position, read_csv, write_csv
+from tidewater.sources.files import concat_by_position, read_csv, read_headed_csv, write_csv
 from tidewater.sources.tables import read_table
 from tidewater.workspace import run_folder
 
@@ -34,6 +34,15 @@ def concat_frames(spark: SparkSession, frames: list[DataFrame], out: str) -> Dat
     return read_single_header_csv(spark, out, merged.schema)
 
 
+def concat_csv_files(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
+    """Append headed CSV files by position under the first file's header.
+
+    Each file is read with its own header; later files' rows go under the first
+    file's column names whatever theirs are.  Duplicates stay.
+    """
+    return concat_frames(spark, [read_headed_csv(spark, p) for p in paths], out)
+
+
 def csv_concat_from_tables(spark, root, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "csv_concat")
     first = read_table(spark, root, "stance_raw")

@@ -193,14 +193,12 @@ def concat_by_position(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def concat_csv(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
-    """Append headed CSV files by position under the first file's header and write them."""
-    frames = []
-    for p in paths:
-        probe = spark.read.option("header", "true").option("multiLine", "true").option(
-            "escape", '"'
-        ).csv(p)
-        frames.append(probe)
-    merged = concat_by_position(frames)
-    write_csv(merged, out)
-    return read_csv(spark, out, merged.schema)
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names from the header line of a headed CSV file (only the header is read)."""
+    return spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).columns
+
+
+def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file with every column read as text, under its own header names."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in csv_header(spark, path)])
+    return read_csv(spark, path, schema, header=True)
