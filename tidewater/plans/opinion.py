@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.clock import utc_date
-from tidewater.functions.posts import full_text, lat, lon, or_none, tracked
+from tidewater.functions.posts import full_text, tracked
 from tidewater.functions.text import clean_stream_text
 from tidewater.operators.deliveries import earliest_delivery
 from tidewater.operators.places import with_country
@@ -31,16 +31,16 @@ MERGED_COLUMNS = ["id_str", "tweet", "opinion", "country"]
 
 
 def logged_posts(posts: DataFrame) -> DataFrame:
-    """The post log: tracked English statuses, earliest delivery, stream-cleaned text."""
+    """Logged posts: tracked English statuses, earliest delivery, stream-cleaned text.
+
+    Only the fields the reports use are carried through the delivery collapse.
+    """
     hits = posts.filter(tracked(TRACKED_PHRASES, ("en",))).select(
         "id_str",
         "received_at",
         "created_at",
         clean_stream_text(full_text()).alias("tweet"),
         F.col("user.location").alias("user_location"),
-        or_none("user.location").alias("location"),
-        lon().alias("lon"),
-        lat().alias("lat"),
     )
     return earliest_delivery(hits)
 
