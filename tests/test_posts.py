@@ -73,3 +73,13 @@ def test_approx_authors_within_five_percent(spark, sf001):
     assert set(got) == set(want)
     for c, n in want.items():
         assert got[c] >= 1 and abs(got[c] - n) <= 0.05 * n
+
+
+def test_joined_country_lookup_agrees_with_inlined_map(spark, odd):
+    from tidewater.operators import places
+
+    posts = read_table(spark, odd, "posts").select(F.col("user.location").alias("loc")).distinct()
+    aliases = read_table(spark, odd, "place_aliases")
+    inlined = places.with_country(posts, aliases, "loc", "country")
+    joined = places._with_country_joined(posts, aliases, "loc", "country")
+    assert rows_of(inlined) == rows_of(joined.select("loc", "country"))
