@@ -27,3 +27,18 @@ def latest_delivery(df: DataFrame, key: str = "id_str", order: str = "received_a
 def earliest_delivery(df: DataFrame, key: str = "id_str", order: str = "received_at") -> DataFrame:
     """One row per key: the delivery with the earliest ``order`` (ties: any of them)."""
     return _pick(df, key, order, latest=False)
+
+
+def latest_delivery_where(
+    df: DataFrame, cond, key: str = "id_str", order: str = "received_at"
+) -> DataFrame:
+    """Statuses whose latest delivery satisfies ``cond``, one row each.
+
+    A status can only qualify if one of its deliveries does, so those keys are found
+    first and only their deliveries go through the collapse; adaptive execution
+    broadcasts the key set when it is small, and the shuffle then carries just the
+    candidates' deliveries.  ``cond`` is applied again to each latest delivery, so the
+    result is exactly the latest-delivery rule.
+    """
+    candidates = df.filter(cond).select(key)
+    return latest_delivery(df.join(candidates, on=key, how="left_semi"), key, order).filter(cond)

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 
 from tidewater.functions.clock import utc_hour
 from tidewater.functions.posts import full_text, lat, lon, or_none, tracked
-from tidewater.operators.deliveries import earliest_delivery, latest_delivery
+from tidewater.operators.deliveries import earliest_delivery, latest_delivery, latest_delivery_where
 from tidewater.operators.ids import with_row_ids
 from tidewater.operators.places import with_country
 from tidewater.sources.tables import read_table
@@ -62,11 +62,9 @@ def search_posts(posts: DataFrame, hashtag: str = DEFAULT_HASHTAG, k: int = 100)
         F.col("user.screen_name").alias("screen_name"),
         full_text().alias("text"),
     )
-    latest = latest_delivery(slim)
     hit = F.lower(F.col("text")).contains(hashtag.lower())
-    chosen = latest.filter(
-        (F.col("lang") == "en") & ~F.col("_repost") & ~F.col("_reply") & hit
-    ).select("id_str", "screen_name", "created_at", "text")
+    cond = (F.col("lang") == "en") & ~F.col("_repost") & ~F.col("_reply") & hit
+    chosen = latest_delivery_where(slim, cond).select("id_str", "screen_name", "created_at", "text")
     id_num = F.col("id_str").try_cast(T.DecimalType(38, 0))
     return chosen.orderBy(F.col("created_at").desc(), id_num.desc()).limit(k)
 
