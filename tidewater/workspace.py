@@ -20,8 +20,11 @@ _CONF_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating one only for local mode."""
     root = spark.conf.get(_CONF_KEY, None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context_dir
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
