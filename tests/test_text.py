@@ -130,3 +130,23 @@ def test_utc_fields_ignore_session_time_zone(spark):
             assert r.s % 3600 == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _py_training(t):
+    t = re.sub(r"\[.*\]", " ", t)
+    t = re.sub(r"https?://.*\b", " ", t)
+    t = re.sub(r"\W", " ", t)
+    t = re.sub(r"[0-9]+\b", " ", t)
+    return re.sub(r"\s+", " ", t)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=20))
+def test_training_clean_and_word_start_match_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(
+        "t", tx.clean_training_text("t").alias("c"), tx.starts_with_word_char("t").alias("w")
+    ).collect()
+    for r in got:
+        assert r.c == _py_training(r.t)
+        assert r.w == bool(re.match(r"\w", r.t))
