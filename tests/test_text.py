@@ -44,7 +44,7 @@ PIECES = st.sampled_from(
 TEXTS = st.lists(PIECES, max_size=12).map("".join)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=60, deadline=None, derandomize=True)
 @given(st.lists(TEXTS, min_size=1, max_size=20))
 def test_cleaning_matches_python_re(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -60,7 +60,7 @@ def test_cleaning_matches_python_re(spark, texts):
         assert r.w == len(r.t.split())
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(st.lists(TEXTS, min_size=1, max_size=20))
 def test_tracking_words_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -140,7 +140,7 @@ def _py_training(t):
     return re.sub(r"\s+", " ", t)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=60, deadline=None, derandomize=True)
 @given(st.lists(TEXTS, min_size=1, max_size=20))
 def test_training_clean_and_word_start_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
