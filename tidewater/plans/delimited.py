@@ -18,7 +18,7 @@ from tidewater.workspace import run_folder
 def write_single_header_csv(spark: SparkSession, df: DataFrame, out: str) -> None:
     write_csv(df, f"{out}/data", header=False)
     names = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
-    spark.createDataFrame([(names,)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(names,)], "value string").coalesce(1).write.text(
         f"{out}/header.csv"
     )
 

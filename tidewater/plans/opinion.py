@@ -92,11 +92,11 @@ def opinion_reports(
         "location": f"{out}/location_count.tsv",
         "location_opinion": f"{out}/opinion_location_count.tsv",
     }
-    merged.write.mode("overwrite").parquet(paths["merged_table"])
+    merged.write.parquet(paths["merged_table"])
     table = spark.read.parquet(paths["merged_table"])
     write_report(table.select(*MERGED_COLUMNS), paths["merged"])
     by_pair = location_opinion_counts(table)
-    by_pair.write.mode("overwrite").parquet(f"{out}/by_pair.parquet")
+    by_pair.write.parquet(f"{out}/by_pair.parquet")
     by_pair = spark.read.parquet(f"{out}/by_pair.parquet")
     write_report(by_pair, paths["location_opinion"])
     write_report(opinion_counts(by_pair), paths["opinion"])

@@ -119,10 +119,10 @@ def train_polarity(
         "polarity", F.coalesce(F.col("text"), F.lit("")).alias("text")
     )
     if report_dir:
-        value_counts(corpus, "polarity").write.mode("overwrite").parquet(f"{report_dir}/classes")
-        value_counts(corpus, "text").orderBy(F.col("count").desc(), "text").limit(20).write.mode(
-            "overwrite"
-        ).parquet(f"{report_dir}/repeated_texts")
+        value_counts(corpus, "polarity").write.parquet(f"{report_dir}/classes")
+        value_counts(corpus, "text").orderBy(F.col("count").desc(), "text").limit(20).write.parquet(
+            f"{report_dir}/repeated_texts"
+        )
     sided = hash_split(corpus, "text", SPLIT_WEIGHTS, SPLIT_SEED, names=("train", "test"))
     train = spread(sided.filter(F.col("side") == "train"))
     test = sided.filter(F.col("side") == "test")

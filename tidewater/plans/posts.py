@@ -160,6 +160,8 @@ def upsert_state(spark: SparkSession, state_path: str, batch: DataFrame, batch_i
         current = spark.read.parquet(f"{state_path}/{entries[-1][0]}").select(*STATE_COLUMNS)
         incoming = current.unionByName(incoming)
     version = f"v{len(entries) + 1:06d}"
+    # A version folder not yet in the manifest can only hold leftovers of a failed
+    # attempt at this same upsert, so it is replaced.
     merge_state(incoming).write.mode("overwrite").parquet(f"{state_path}/{version}")
     spark.createDataFrame([(f"{version}\t{batch_id}",)], "value string").write.mode("append").text(
         f"{state_path}/_manifest"

@@ -251,9 +251,9 @@ def load_timetable(
         "trips": f"{out}/trips",
         "calls": f"{out}/calls",
     }
-    stops.write.mode("overwrite").parquet(paths["stops"])
-    trips.write.mode("overwrite").parquet(paths["trips"])
-    stage_calls(stoptimes).write.mode("overwrite").partitionBy("outcome").parquet(paths["calls"])
+    stops.write.parquet(paths["stops"])
+    trips.write.parquet(paths["trips"])
+    stage_calls(stoptimes).write.partitionBy("outcome").parquet(paths["calls"])
     return paths
 
 

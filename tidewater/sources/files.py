@@ -1,6 +1,7 @@
 """Readers and writers for the delimited, JSON and text files the jobs exchange.
 
-All readers take a declared schema.  Writers keep values byte-for-byte: the CSV writer
+All readers take a declared schema.  Writers refuse to replace an existing path unless
+the caller asks for it (``mode="overwrite"``).  They keep values byte-for-byte: the CSV writer
 does not trim white space, quotes fields that need it, and uses doubled quotes inside fields,
 so a multi-line text with commas, quotes, tabs or edge spaces reads back unchanged.
 """
@@ -55,7 +56,7 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write CSV without white-space trimming; fields holding separators are quoted.
 
     Null is written as an empty unquoted field and an empty string as ``""``, so the
@@ -99,7 +100,7 @@ def read_text_rows(spark: SparkSession, path: str, schema: T.StructType, sep: st
     return lines.select(*cols)
 
 
-def write_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a headed TSV report: string values and column names quoted, numbers bare."""
     quoted_cols = []
     for f in df.schema.fields:
@@ -149,7 +150,7 @@ def read_bulk_json(spark: SparkSession, path: str, schema: T.StructType) -> Data
     ).select("r.*")
 
 
-def write_bulk_json(df: DataFrame, path: str, index: str, mode: str = "overwrite") -> None:
+def write_bulk_json(df: DataFrame, path: str, index: str, mode: str = "errorifexists") -> None:
     """Write records as bulk-load NDJSON, each preceded by its action line."""
     action = F.lit('{"index":{"_index":"' + index + '"}}')
     df.select(F.concat_ws("\n", action, F.to_json(F.struct(*df.columns))).alias("value")).write.mode(
@@ -165,7 +166,7 @@ def read_posts_json(
     return reader.option("timestampFormat", timestamp_format).json(path)
 
 
-def write_posts_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_posts_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write status objects as JSON lines with microsecond UTC timestamps."""
     df.write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
