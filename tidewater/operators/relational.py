@@ -16,8 +16,9 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 
     Beyond the limit the frame is returned unmarked, so the join falls back to a
     shuffle join (with adaptive skew handling) instead of exhausting executor memory.
+    The check counts at most ``limit + 1`` rows, so it stays cheap for large inputs.
     """
-    n = df.count()
+    n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
 
