@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import WORD_CHARS
+from tidewater.operators.relational import bounded_broadcast
+
+# Class tables (one row per label) are broadcast only up to this many rows.
+CLASS_LIMIT = 10_000
 
 
 def unicode_terms(c) -> F.Column:
@@ -102,7 +106,7 @@ def weighted_chi2(weights: DataFrame, doc_labels: DataFrame, doc: str, label: st
         .groupBy("term", label)
         .agg(F.sum("weight").alias("o"))
     )
-    with_share = per_class.join(F.broadcast(shares), on=label)
+    with_share = per_class.join(bounded_broadcast(shares, CLASS_LIMIT), on=label)
     per_term = with_share.groupBy("term").agg(
         F.sum(F.col("o") * F.col("o") / F.col("share")).alias("s"), F.sum("o").alias("t")
     )
@@ -130,7 +134,7 @@ def categorical_chi2(
     n_docs = float(doc_labels.count())
     classes = doc_labels.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
     n_classes = classes.count()
-    classes = F.broadcast(classes)
+    classes = bounded_broadcast(classes, CLASS_LIMIT)
     present = (
         counts.join(terms.select("term"), on="term", how="left_semi")
         .join(doc_labels, on=doc, how="inner")
