@@ -12,7 +12,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.posts import tracked
+from tidewater.functions.clock import utc_date
+from tidewater.functions.posts import full_text, tracked
+from tidewater.functions.text import clean_stream_text
+from tidewater.operators.deliveries import earliest_delivery
 from tidewater.plans.opinion import logged_posts
 from tidewater.plans.polarity import train_polarity
 from tidewater.plans.posts import FULL_TEXT, TRACKED, encode_records
@@ -115,6 +118,32 @@ def score_tracked_posts(posts: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def movie_polarity_by_day(posts: DataFrame, model_path: str) -> DataFrame:
+    """Predicted polarity counts of tracked movie posts per UTC day of first arrival.
+
+    Each status counts once, with the stream-cleaned text of its earliest tracked
+    delivery, scored by the saved polarity pipeline; ``label`` is the decoded class.
+    """
+    model = PipelineModel.load(model_path)
+    names = jobs._model_labels(model) or []
+    decode = F.element_at(
+        F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(float(i)), F.lit(n))]),
+        F.col("prediction"),
+    )
+    hits = posts.filter(tracked(jobs.MOVIE_PHRASES, ("en",))).select(
+        "id_str", "received_at", clean_stream_text(full_text()).alias("text")
+    )
+    firsts = earliest_delivery(hits)
+    scored = model.transform(firsts).select(utc_date("received_at").alias("day"), decode.alias("label"))
+    return scored.groupBy("day", "label").agg(F.count(F.lit(1)).alias("statuses"))
+
+
+def movie_polarity_by_day_from_tables(spark, root, model_path: str | None = None) -> DataFrame:
+    out = run_folder(spark, "movie_polarity_by_day")
+    model_path = model_path or polarity_model(spark, root, out)
+    return movie_polarity_by_day(read_table(spark, root, "posts"), model_path)
+
+
 def tracked_post_scoring_from_tables(spark, root, model_path: str | None = None) -> DataFrame:
     out = run_folder(spark, "tracked_post_scoring")
     model_path = model_path or stance_model(spark, root, out)
