@@ -19,7 +19,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm.texts import documents, map_rows
+from tidewater.llm.texts import add_columns, documents, map_rows
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -77,15 +77,14 @@ def decode(encoding: tiktoken.Encoding, ids: list[int]) -> bytes:
     return encoding.decode_bytes(ids)
 
 
-def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(key, ids array<int>) of every row; ``rank_file`` must exist on every machine."""
+def encode_texts(docs: DataFrame, rank_file: str, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row with its ids; ``rank_file`` must exist on every machine."""
 
-    def run(rows):
+    def run(texts):
         encoding = load_encoding(rank_file)
-        for k, content in rows:
-            yield k, encode(encoding, content)
+        return ((encode(encoding, content),) for content in texts)
 
-    return map_rows(docs.select(key, text), run, f"{key} {dict(docs.dtypes)[key]}, ids array<int>", 200)
+    return add_columns(docs, text, run, "ids array<int>", keep)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str, ids: str = "ids", key: str = "doc_id") -> DataFrame:
@@ -99,21 +98,21 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids: str = "ids", key: str =
     return map_rows(encoded.select(key, ids), run, f"{key} {dict(encoded.dtypes)[key]}, data binary", 200)
 
 
-def round_trip_digests(docs: DataFrame, rank_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(key, n_tokens, ids_sha256, decoded_sha256): digests of each text's ids and decoded bytes.
+def round_trip_digests(docs: DataFrame, rank_file: str, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` with n_tokens, ids_sha256 and decoded_sha256 of every row.
 
+    The digests are of the ids as little-endian 32-bit integers and of the bytes they decode to.
     Encoding and decoding share a task, so that the ids themselves never leave it.
     """
 
-    def run(rows):
+    def run(texts):
         encoding = load_encoding(rank_file)
-        for k, content in rows:
+        for content in texts:
             ids = encode(encoding, content)
             raw = np.array(ids, "<u4").tobytes()
-            yield k, len(ids), hashlib.sha256(raw).hexdigest(), hashlib.sha256(decode(encoding, ids)).hexdigest()
+            yield len(ids), hashlib.sha256(raw).hexdigest(), hashlib.sha256(decode(encoding, ids)).hexdigest()
 
-    schema = f"{key} {dict(docs.dtypes)[key]}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_rows(docs.select(key, text), run, schema)
+    return add_columns(docs, text, run, "n_tokens long, ids_sha256 string, decoded_sha256 string", keep)
 
 
 def token_digests_from_tables(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -121,4 +120,5 @@ def token_digests_from_tables(spark: SparkSession, tables_dir: str, folder: str
 
     ``folder`` defaults to the environment variable TOKENIZER_DIR.
     """
-    return round_trip_digests(documents(spark, tables_dir), os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    rank_file = os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return round_trip_digests(documents(spark, tables_dir), rank_file, ["doc_id"])

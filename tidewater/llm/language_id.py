@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import documents, map_rows
+from tidewater.llm.texts import add_columns, documents, map_rows
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 300
@@ -91,9 +91,11 @@ def fit_profiles(
 
 
 def identify(
-    docs: DataFrame, profiles: DataFrame, text: str = "text", key: str = "doc_id", length: int = PROFILE_LENGTH
+    docs: DataFrame, profiles: DataFrame, keep: list[str], text: str = "text", length: int = PROFILE_LENGTH
 ) -> DataFrame:
-    """(key, lang_pred, score) of every row; score is 1 less the share of the largest distance.
+    """The columns ``keep`` of every row with its lang_pred and score.
+
+    The score is 1 less the distance as a share of the largest possible one.
 
     The profiles are collected: their size is ``length`` rows per language.
     """
@@ -104,21 +106,20 @@ def identify(
     for r in rows:
         places[names.index(r["lang"]), np.searchsorted(grams, r["gram"])] = min(r["place"], length)
 
-    def predict(incoming):
-        for k, content in incoming:
+    def predict(texts):
+        for content in texts:
             top, _ = ranked_ngrams(content or "", length)
             if not len(top) or not names:
-                yield k, UNDETERMINED, 0.0
+                yield UNDETERMINED, 0.0
                 continue
             at = np.searchsorted(grams, top)
             at[(at == len(grams)) | (grams[np.minimum(at, len(grams) - 1)] != top)] = len(grams)
             found = places[:, at]
             apart = np.where(found < length, np.abs(found - np.arange(len(top))), length).sum(axis=1)
             best = int(apart.argmin())
-            yield k, names[best], 1.0 - float(apart[best]) / (length * len(top))
+            yield names[best], 1.0 - float(apart[best]) / (length * len(top))
 
-    kind = dict(docs.dtypes)[key]
-    return map_rows(docs.select(key, text), predict, f"{key} {kind}, lang_pred string, score double")
+    return add_columns(docs, text, predict, "lang_pred string, score double", keep)
 
 
 def held_out_rows(key: str = "doc_id") -> Column:
@@ -129,5 +130,5 @@ def held_out_rows(key: str = "doc_id") -> Column:
 def language_by_document_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the labelled documents not held out."""
     docs = documents(spark, tables_dir)
-    found = identify(docs, fit_profiles(docs.where(~held_out_rows())))
+    found = identify(docs, fit_profiles(docs.where(~held_out_rows())), ["doc_id"])
     return found.select("doc_id", held_out_rows().alias("held_out"), "lang_pred", "score")

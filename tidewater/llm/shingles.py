@@ -74,8 +74,8 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def shingle_hashes(text: str | None, width: int) -> np.ndarray:
-    """Distinct shingle hashes of a text, ascending (a null text has none)."""
+def all_shingles(text: str | None, width: int) -> np.ndarray:
+    """Shingle hashes of a text in order, repeats included (a null text has none)."""
     words = word_hashes((text or "").encode("utf-8", "surrogatepass"))
     if not len(words):
         return words
@@ -84,4 +84,9 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     total = np.full(count, n * 0x632BE59BD9B4E019 & _U64, np.uint64)
     for k in range(n):
         total += words[k : k + count] * _FACTORS[k]
-    return np.unique(mix(total))
+    return mix(total)
+
+
+def distinct_shingles(text: str | None, width: int) -> np.ndarray:
+    """Distinct shingle hashes of a text, ascending."""
+    return np.unique(all_shingles(text, width))

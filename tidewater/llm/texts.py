@@ -41,6 +41,29 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def add_columns(
+    docs: DataFrame, text: str, describe: Callable[[list[str | None]], Iterable[tuple]], schema: str, keep: list[str]
+) -> DataFrame:
+    """The columns ``keep`` of every row and the columns ``schema`` that ``describe`` finds for its text.
+
+    ``describe`` gets the texts of a batch and gives one tuple for each.  A kept column with the
+    name of a new one is replaced.
+    """
+    new = StructType.fromDDL(schema)
+    kept = [c for c in keep if c not in new.names]
+    arrow = to_arrow_schema(new)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = zip(*describe(batch.column(batch.num_columns - 1).to_pylist()))
+                values = [pa.array(c, f.type) for c, f in zip(found, arrow)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *values], names=[*kept, *new.names])
+
+    chosen = docs.select(*kept, docs[text].alias("text to describe"))
+    return chosen.mapInArrow(run, StructType([*docs.select(*kept).schema, *new]))
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
