@@ -13,16 +13,20 @@ documents there are; single pieces stay in the cluster and look up their place b
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
+from unicodedata import is_normalized
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidewater.llm.texts import documents, map_rows
 from tidewater.operators.ids import with_row_ids
@@ -31,46 +35,43 @@ from tidewater.workspace import checkpoint_root
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHE_CHARS = 8_000_000
-_MARK = "\x01"
+CACHED_WORDS = 1_000_000
+LONGEST_CACHED = 100
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encode texts with a tokenizer that treats words apart by white space independently.
 
-    Words are encoded once and kept, as bytes of their little-endian ids, until they hold
-    ``CACHE_CHARS`` characters.
+    Maps a word to its ids, as little-endian 32-bit integers.  Words are encoded once and kept
+    until there are ``CACHED_WORDS``.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # special strings in a text are ordinary text
-        self.mark = self._ids(_MARK)
-        self.known: dict[str, bytes] = {}
-        self.chars = 0
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text (null: none), as bytes."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if self.chars > CACHE_CHARS:
-            self.known, self.chars = {}, 0
-        self._learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        self.chars += sum(map(len, words))
-        plain = [w for w in words if _MARK not in w and w.strip()]
-        for w in words.difference(plain):
-            self.known[w] = self._ids(w)
-        for start in range(0, len(plain), 5000):
-            part = plain[start : start + 5000]
-            ids = np.frombuffer(self._ids(f" {_MARK} ".join(part)), "<u4")
-            cuts = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0])
-            for w, a, b in zip(part, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]):
-                self.known[w] = ids[a:b].tobytes()
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text (null: none)."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(string.punctuation)
+        low = stem.lower()
+        if stem != word and stem.isalpha() and low.isalpha():  # the tokenizer parts letters from what follows
+            ids = self[stem if "\u03a3" in stem else low] + self[word[len(stem) :]]
+        elif low == word and low.isalpha() and is_normalized("NFC", low):
+            # Only letters, as the tokenizer would normalise them: one word for its model.
+            letters = low if low.isascii() else self.byte_level.pre_tokenize_str(low)[0][0]
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(word) <= LONGEST_CACHED:
+            self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -86,12 +87,11 @@ def token_pieces(
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = load_encoder(tokenizer_file)
-        while some := list(islice(rows, 64)):
-            for (k, _), ids in zip(some, encoder.encode(content for _, content in some)):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    yield k, piece, at // 4, len(part) // 4, zlib.crc32(part)
+        for k, content in rows:
+            ids = encoder.encode(content) + end
+            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                part = ids[at : at + 4 * capacity]
+                yield k, piece, at // 4, len(part) // 4, zlib.crc32(part)
 
     schema = f"{key} {dict(docs.dtypes)[key]}, piece int, start long, length long, ids_crc32 long"
     return map_rows(docs.select(key, text), cut, schema, 5000)
