@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.components import connected_components
 from tidewater.llm.shingles import all_shingles, distinct_shingles
 from tidewater.llm.texts import documents, map_rows
+from tidewater.operators.relational import bounded_broadcast
 from tidewater.workspace import checkpoint_root
 
 SKETCH_BITS = 20
@@ -97,34 +98,41 @@ def describe_sets(docs: DataFrame, levels: np.ndarray, threshold: int, width: in
     return map_rows(docs.select(key, text), describe, schema, 1000)
 
 
-def _similar(threshold: int, common: Column, n1: str, n2: str) -> Column:
-    return 100 * common >= threshold * (F.col(n1) + F.col(n2) - common)
+def _may_link(threshold: int) -> Column:
+    """Whether sets with sizes n1, n2 and odd parts bits1, bits2 (or null) can reach the threshold.
 
+    Twice the common shingles is at most the sum of the sizes less the parts of the hashes in
+    which only one of the sets has an odd count.
+    """
+    apart = sum((F.bit_count(F.col("bits1")[i].bitwiseXOR(F.col("bits2")[i])) for i in range(4)), F.lit(0))
+    total = F.col("n1") + F.col("n2")
+    return (100 * F.least("n1", "n2") >= threshold * F.greatest("n1", "n2")) & (
+        (total - F.coalesce(apart, F.lit(0))) * (100 + threshold) >= 2 * threshold * total
+    )
 
-def _odd_parts_apart(left: str, right: str) -> Column:
-    """Number of parts of the hashes in which only one of two sets has an odd count."""
-    return sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(4)), F.lit(0))
 
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: int, width: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets reach the threshold, with ids (id1, id2) in ``texts``.
 
-def _verified(pairs: DataFrame, docs: DataFrame, texts_of: DataFrame, threshold: int, width: int, text: str, key: str) -> DataFrame:
-    """The pairs (a, b) of classes whose whole sets reach the threshold."""
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    chosen = wanted.join(texts_of, "class").select("id", "class")
-    held = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+    Texts rather than sets meet, since they take less room.
+    """
+    pairs = pairs.distinct().checkpoint()
+    first = texts.join(bounded_broadcast(pairs), texts["id"] == pairs["id1"]).select("a", "b", "id2", F.col("text").alias("text1"))
+    wanted = pairs.select("id2").distinct()
+    second = texts.join(bounded_broadcast(wanted), texts["id"] == wanted["id2"]).select("id2", F.col("text").alias("text2"))
 
-    def sets(rows):
-        for name, content in rows:
-            values = distinct_shingles(content, width)
-            if _digest(values) == name:  # rows that share an id may hold other texts
-                yield name, values.view(np.int64).tolist()
+    def compare(rows):
+        last = held = None
+        for a, b, text1, text2 in rows:
+            if held is None or text2 != last:
+                last, held = text2, distinct_shingles(text2, width)
+            own = distinct_shingles(text1, width)
+            common = len(np.intersect1d(own, held, assume_unique=True))
+            # Rows that share an id may hold other texts.
+            if 100 * common >= threshold * (len(own) + len(held) - common) and _digest(own) == a and _digest(held) == b:
+                yield a, b
 
-    found = map_rows(held.select("class", "text"), sets, "class long, s array<long>", 500).checkpoint()
-    both = (
-        pairs.join(found.select(F.col("class").alias("a"), F.col("s").alias("s1")), "a")
-        .join(found.select(F.col("class").alias("b"), F.col("s").alias("s2")), "b")
-        .select("a", "b", F.size("s1").alias("n1"), F.size("s2").alias("n2"), F.size(F.array_intersect("s1", "s2")).alias("both"))
-    )
-    return both.where(_similar(threshold, F.col("both"), "n1", "n2")).select("a", "b").distinct()
+    return map_rows(first.join(second, "id2").select("a", "b", "text1", "text2"), compare, "a long, b long").distinct()
 
 
 def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -135,65 +143,65 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     checkpoint_root(docs.sparkSession)
     levels = shingle_levels(docs, text, width)
     rows = describe_sets(docs, levels, threshold, width, text, key).checkpoint()
-    classes = rows.where("n > 0").groupBy("class", "grp", "n").agg(F.min("id").alias("id"))
-    classes = classes.checkpoint()
-    groups = classes.groupBy("grp").agg(
-        F.min(F.struct("class", "id")).alias("lead"), F.count(F.lit(1)).alias("members")
-    )
-    heads = (
-        rows.join(groups.where("members > 0"), "grp")
-        .where((F.col("class") == F.col("lead.class")) & (F.col("id") == F.col("lead.id")))
-        .select("grp", "n", "class", "prefix", F.when(F.col("members") == 1, F.col("bits")).alias("bits"))
-        .dropDuplicates(["grp"])
-    )
-    postings = heads.select("grp", "n", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("grp").alias("hub"), F.count(F.lit(1)).alias("c")).where("c > 1")
-    postings = postings.join(shared.select("shingle", "hub"), "shingle").checkpoint()
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+
+    classes = rows.where("n > 0").groupBy("class", "grp", "n").agg(F.min("id").alias("id")).checkpoint()
+    lead = F.min(F.struct("class", "id")).alias("lead")
+    groups = classes.groupBy("grp").agg(lead, F.count(F.lit(1)).alias("members")).select("grp", "lead.*", "members").checkpoint()
+    led = rows.join(bounded_broadcast(groups), ["grp", "class", "id"])
+    heads = led.select("grp", "n", "class", "id", F.when(F.col("members") == 1, F.col("bits")).alias("bits")).dropDuplicates(["grp"]).checkpoint()
 
-    def sizes_allow(n1: str, n2: str) -> Column:
-        return 100 * F.least(n1, n2) >= threshold * F.greatest(n1, n2)
+    postings = led.select("grp", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("shingle")
+    postings = postings.join(shared, "shingle").distinct().checkpoint()
+
+    def side(frame: DataFrame, number: int, *columns: str) -> DataFrame:
+        """``frame`` with a number after the names of its columns."""
+        return frame.select(*[F.col(c).alias(f"{c}{number}") for c in columns])
 
     # One comparison per group and shingle, with the shingle's first group.
-    hubs = heads.select(F.col("grp").alias("hub"), F.col("n").alias("hub_n"), F.col("class").alias("b"))
-    near = postings.where("grp != hub").select("grp", "n", "hub").distinct().join(hubs, "hub").where(sizes_allow("n", "hub_n"))
-    members = classes.select("grp", F.col("class").alias("a"))
-    within = members.join(groups.where("members > 1").select("grp", F.col("lead.class").alias("b")), "grp").where("a != b")
-    stars = near.select("grp", "b").join(members, "grp").select("a", "b").union(within.select("a", "b")).checkpoint()
-    texts_of = classes.select("class", "id")
-    links = _verified(stars, docs, texts_of, threshold, width, text, key).checkpoint()
-    joined = connected_components(links)
-
-    # Then every candidate pair whose groups are not yet in one component.
+    hubs = postings.groupBy("shingle").agg(F.min("grp").alias("hub"))
+    near = postings.join(hubs, "shingle").where("grp != hub").select(F.col("grp").alias("grp1"), F.col("hub").alias("grp2")).distinct()
+    sides = [side(heads, i, "grp", "n", "class", "id", "bits") for i in (1, 2)]
+    near = near.join(sides[0], "grp1").join(sides[1], "grp2").where(_may_link(threshold))
+    named = ["a", "b", "id1", "id2"]
+    stars = near.select("grp1", F.col("class2").alias("b"), "id2").join(
+        classes.select(F.col("grp").alias("grp1"), F.col("class").alias("a"), F.col("id").alias("id1")), "grp1"
+    ).select(*named)
+    within = classes.select("grp", F.col("class").alias("a"), F.col("id").alias("id1")).join(
+        groups.where("members > 1").select("grp", F.col("class").alias("b"), F.col("id").alias("id2")), "grp"
+    ).where("a != b").select(*named)
+    joined = connected_components(_verified(stars.union(within), texts, threshold, width))
+
+    # Then every candidate pair that is not yet in one component.
     labels = classes.join(joined, classes["class"] == joined["node"], "left").select(
-        "grp", "class", F.coalesce("component", "class").alias("label")
+        "grp", "class", "id", F.coalesce("component", "class").alias("label")
     ).checkpoint()
-    by_group = labels.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    marks = heads.select("grp", "bits").join(by_group, "grp").checkpoint()
-    open_rows = postings.join(marks, "grp")
-    hub_label = marks.select(F.col("grp").alias("hub"), F.col("low").alias("hub_label"))
-    strays = open_rows.join(hub_label, "hub").where("low != hub_label or high != hub_label")
-    right = open_rows.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("grp", "n", "low", "high", "bits")])
-    apart = (F.col("low") != F.col("low2")) | (F.col("high") != F.col("high2")) | (F.col("low") != F.col("high"))
-    # Twice the common shingles is at most the sum of the sizes less the odd parts that differ.
-    bound = F.col("n") + F.col("n2") - F.coalesce(_odd_parts_apart("bits", "bits2"), F.lit(0))
-    may = bound * (100 + threshold) >= 2 * threshold * (F.col("n") + F.col("n2"))
-    pairs = (
-        strays.join(right, "shingle").where((F.col("grp") != F.col("grp2")) & apart & sizes_allow("n", "n2") & may)
-        .select(F.least("grp", "grp2").alias("g1"), F.greatest("grp", "grp2").alias("g2")).distinct()
+    ranges = labels.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    marks = heads.select("grp", "n", "bits").join(ranges, "grp").checkpoint()
+    fields = ("grp", "n", "low", "high", "bits")
+    hub_label = hubs.join(marks.select(F.col("grp").alias("hub"), F.col("low").alias("hub_label")), "hub").select("shingle", "hub_label")
+    placed = postings.join(marks, "grp")
+    strays = placed.join(hub_label, "shingle").where("low != hub_label or high != hub_label")
+    one, two = side(strays, 1, *fields, "shingle"), side(placed, 2, *fields, "shingle")
+    apart = "grp1 != grp2 and (low1 != low2 or high1 != high2 or low1 != high1)"
+    pairs = one.join(two, F.col("shingle1") == F.col("shingle2")).where(F.expr(apart) & _may_link(threshold)).select(
+        F.least("grp1", "grp2").alias("grp1"), F.greatest("grp1", "grp2").alias("grp2")
+    ).distinct()
+    mixed = ranges.where("low != high").select(F.col("grp").alias("grp1"), F.col("grp").alias("grp2"))
+    rest = (
+        pairs.union(mixed).join(side(labels, 1, "grp", "class", "id", "label"), "grp1")
+        .join(side(labels, 2, "grp", "class", "id", "label"), "grp2").where("label1 != label2")
+        .select(F.col("class1").alias("a"), F.col("class2").alias("b"), "id1", "id2")
     )
-    same = by_group.where("low != high").select(F.col("grp").alias("g1"), F.col("grp").alias("g2"))
-    left = labels.select(F.col("grp").alias("g1"), F.col("class").alias("a"), F.col("label").alias("l1"))
-    other = labels.select(F.col("grp").alias("g2"), F.col("class").alias("b"), F.col("label").alias("l2"))
-    rest = pairs.union(same).join(left, "g1").join(other, "g2").where("l1 != l2 and a != b").select("a", "b").checkpoint()
-    more = _verified(rest, docs, texts_of, threshold, width, text, key)
-    edges = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
-    final = connected_components(edges)
-
-    named = classes.join(final, classes["class"] == final["node"], "left").select(
+    more = _verified(rest, texts, threshold, width)
+    final = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+
+    found = classes.join(final, classes["class"] == final["node"], "left").select(
         "class", "id", F.coalesce("component", "class").alias("component")
     )
-    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    by_class = named.join(least, "component").select("class", "component_id")
+    least = found.groupBy("component").agg(F.min("id").alias("component_id"))
+    by_class = found.join(least, "component").select("class", "component_id")
     return rows.select("id", "n", "class").join(by_class, "class", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
