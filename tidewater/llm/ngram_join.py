@@ -78,9 +78,11 @@ def _digest(values: np.ndarray, *more: int) -> int:
 
 
 def describe_sets(docs: DataFrame, levels: np.ndarray, threshold: int, width: int, text: str, key: str) -> DataFrame:
-    """(id, n, class, grp, prefix, bits) per row: set size, digests of set and prefix, the prefix.
+    """(id, n, class, grp, prefix, parity, bits) per row: size, digests of set and prefix, the prefix.
 
-    ``bits`` holds, for 256 parts of the shingle hashes, whether their number is odd.
+    ``parity`` holds a bit for each of at least ``n`` parts of the shingle hashes (a power of
+    two, 256 or more): whether the set has an odd number of shingles there.  ``bits`` holds the
+    same for 256 parts.
     """
 
     def describe(rows):
@@ -90,34 +92,69 @@ def describe_sets(docs: DataFrame, levels: np.ndarray, threshold: int, width: in
             first = n - -(-threshold * n // 100) + 1 if n else 0
             level = levels[(held >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
             start = held[np.argsort(level, kind="stable")[:first]] if level.any() else held[:first]
-            odd = np.bincount((held & np.uint64(255)).astype(np.int64), minlength=256) & 1
-            bits = np.packbits(odd.astype(bool)).view(np.int64).tolist()
-            yield k, n, _digest(held), _digest(start, n), start.view(np.int64).tolist(), bits
-
-    schema = f"id {dict(docs.dtypes)[key]}, n long, class long, grp long, prefix array<long>, bits array<long>"
+            parts = max(256, 1 << (n - 1).bit_length()) if n else 256
+            odd = np.bincount((held & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
+            parity, bits = (
+                np.packbits(x.astype(bool)).view(np.int64).tolist() for x in (odd, odd.reshape(-1, 256).sum(axis=0) & 1)
+            )
+            yield k, n, _digest(held), _digest(start, n), start.view(np.int64).tolist(), parity, bits
+
+    schema = (
+        f"id {dict(docs.dtypes)[key]}, n long, class long, grp long, prefix array<long>, parity array<long>, bits array<long>"
+    )
     return map_rows(docs.select(key, text), describe, schema, 1000)
 
 
-def _may_link(threshold: int) -> Column:
-    """Whether sets with sizes n1, n2 and odd parts bits1, bits2 (or null) can reach the threshold.
+def _may_link(threshold: int, apart: Column) -> Column:
+    """Whether sets of sizes n1 and n2 can reach the threshold, with ``apart`` differing parities.
 
     Twice the common shingles is at most the sum of the sizes less the parts of the hashes in
-    which only one of the sets has an odd count.
+    which only one of the sets has an odd number.
     """
-    apart = sum((F.bit_count(F.col("bits1")[i].bitwiseXOR(F.col("bits2")[i])) for i in range(4)), F.lit(0))
     total = F.col("n1") + F.col("n2")
     return (100 * F.least("n1", "n2") >= threshold * F.greatest("n1", "n2")) & (
         (total - F.coalesce(apart, F.lit(0))) * (100 + threshold) >= 2 * threshold * total
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: int, width: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the threshold, with ids (id1, id2) in ``texts``.
+def _bits_apart() -> Column:
+    """Differing parities among 256 parts, from bits1 and bits2 (null if either is null)."""
+    return sum((F.bit_count(F.col("bits1")[i].bitwiseXOR(F.col("bits2")[i])) for i in range(4)), F.lit(0))
+
+
+def _parities_apart() -> Column:
+    """Differing parities of parity1 and parity2; the longer one is folded to the other's length."""
+    words = F.least(F.size("parity1"), F.size("parity2"))
+
+    def folded(parity: str, i: Column) -> Column:
+        word = F.col(parity)[i]
+        return F.when(F.size(parity) > words, word.bitwiseXOR(F.col(parity)[i + words])).otherwise(word)
+
+    def step(total: Column, i: Column) -> Column:
+        return total + F.bit_count(folded("parity1", i).bitwiseXOR(folded("parity2", i)))
+
+    return F.when(
+        F.greatest(F.size("parity1"), F.size("parity2")) <= 2 * words,
+        F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), step),
+    )
+
+
+def _side(frame: DataFrame, number: int, *columns: str) -> DataFrame:
+    """``frame`` with a number after the names of its columns."""
+    return frame.select(*[F.col(c).alias(f"{c}{number}") for c in columns])
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, threshold: int, width: int) -> DataFrame:
+    """The pairs (class1, class2) whose whole sets reach the threshold, as (a, b).
 
     Texts rather than sets meet, since they take less room.
     """
-    pairs = pairs.distinct().checkpoint()
-    first = texts.join(bounded_broadcast(pairs), texts["id"] == pairs["id1"]).select("a", "b", "id2", F.col("text").alias("text1"))
+    fields = ("class", "id", "n", "parity")
+    pairs = pairs.distinct().join(_side(classes, 1, *fields), "class1").join(_side(classes, 2, *fields), "class2")
+    pairs = pairs.where(_may_link(threshold, _parities_apart())).select("class1", "class2", "id1", "id2").checkpoint()
+    first = texts.join(bounded_broadcast(pairs), texts["id"] == pairs["id1"]).select(
+        "class1", "class2", "id2", F.col("text").alias("text1")
+    )
     wanted = pairs.select("id2").distinct()
     second = texts.join(bounded_broadcast(wanted), texts["id"] == wanted["id2"]).select("id2", F.col("text").alias("text2"))
 
@@ -132,7 +169,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: int, width: int) ->
             if 100 * common >= threshold * (len(own) + len(held) - common) and _digest(own) == a and _digest(held) == b:
                 yield a, b
 
-    return map_rows(first.join(second, "id2").select("a", "b", "text1", "text2"), compare, "a long, b long").distinct()
+    both = first.join(second, "id2").select("class1", "class2", "text1", "text2")
+    return map_rows(both, compare, "a long, b long").distinct()
 
 
 def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -145,37 +183,31 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     rows = describe_sets(docs, levels, threshold, width, text, key).checkpoint()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
-    classes = rows.where("n > 0").groupBy("class", "grp", "n").agg(F.min("id").alias("id")).checkpoint()
+    classes = rows.where("n > 0").groupBy("class", "grp", "n").agg(
+        F.min("id").alias("id"), F.first("parity").alias("parity")
+    ).checkpoint()
     lead = F.min(F.struct("class", "id")).alias("lead")
     groups = classes.groupBy("grp").agg(lead, F.count(F.lit(1)).alias("members")).select("grp", "lead.*", "members").checkpoint()
     led = rows.join(bounded_broadcast(groups), ["grp", "class", "id"])
-    heads = led.select("grp", "n", "class", "id", F.when(F.col("members") == 1, F.col("bits")).alias("bits")).dropDuplicates(["grp"]).checkpoint()
+    heads = led.select("grp", "n", "class", F.when(F.col("members") == 1, F.col("bits")).alias("bits")).dropDuplicates(["grp"]).checkpoint()
 
     postings = led.select("grp", F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("shingle")
     postings = postings.join(shared, "shingle").distinct().checkpoint()
 
-    def side(frame: DataFrame, number: int, *columns: str) -> DataFrame:
-        """``frame`` with a number after the names of its columns."""
-        return frame.select(*[F.col(c).alias(f"{c}{number}") for c in columns])
-
     # One comparison per group and shingle, with the shingle's first group.
     hubs = postings.groupBy("shingle").agg(F.min("grp").alias("hub"))
     near = postings.join(hubs, "shingle").where("grp != hub").select(F.col("grp").alias("grp1"), F.col("hub").alias("grp2")).distinct()
-    sides = [side(heads, i, "grp", "n", "class", "id", "bits") for i in (1, 2)]
-    near = near.join(sides[0], "grp1").join(sides[1], "grp2").where(_may_link(threshold))
-    named = ["a", "b", "id1", "id2"]
-    stars = near.select("grp1", F.col("class2").alias("b"), "id2").join(
-        classes.select(F.col("grp").alias("grp1"), F.col("class").alias("a"), F.col("id").alias("id1")), "grp1"
-    ).select(*named)
-    within = classes.select("grp", F.col("class").alias("a"), F.col("id").alias("id1")).join(
-        groups.where("members > 1").select("grp", F.col("class").alias("b"), F.col("id").alias("id2")), "grp"
-    ).where("a != b").select(*named)
-    joined = connected_components(_verified(stars.union(within), texts, threshold, width))
+    fields = ("grp", "n", "class", "bits")
+    near = near.join(_side(heads, 1, *fields), "grp1").join(_side(heads, 2, *fields), "grp2").where(_may_link(threshold, _bits_apart()))
+    members = classes.select(F.col("grp").alias("grp1"), F.col("class").alias("class1"))
+    leads = groups.where("members > 1").select(F.col("grp").alias("grp1"), F.col("class").alias("class2"))
+    stars = near.select("grp1", "class2").union(leads).join(members, "grp1").where("class1 != class2").select("class1", "class2")
+    joined = connected_components(_verified(stars, classes, texts, threshold, width))
 
     # Then every candidate pair that is not yet in one component.
     labels = classes.join(joined, classes["class"] == joined["node"], "left").select(
-        "grp", "class", "id", F.coalesce("component", "class").alias("label")
+        "grp", "class", F.coalesce("component", "class").alias("label")
     ).checkpoint()
     ranges = labels.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     marks = heads.select("grp", "n", "bits").join(ranges, "grp").checkpoint()
@@ -183,18 +215,17 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     hub_label = hubs.join(marks.select(F.col("grp").alias("hub"), F.col("low").alias("hub_label")), "hub").select("shingle", "hub_label")
     placed = postings.join(marks, "grp")
     strays = placed.join(hub_label, "shingle").where("low != hub_label or high != hub_label")
-    one, two = side(strays, 1, *fields, "shingle"), side(placed, 2, *fields, "shingle")
+    one, two = _side(strays, 1, *fields, "shingle"), _side(placed, 2, *fields, "shingle")
     apart = "grp1 != grp2 and (low1 != low2 or high1 != high2 or low1 != high1)"
-    pairs = one.join(two, F.col("shingle1") == F.col("shingle2")).where(F.expr(apart) & _may_link(threshold)).select(
+    pairs = one.join(two, F.col("shingle1") == F.col("shingle2")).where(F.expr(apart) & _may_link(threshold, _bits_apart())).select(
         F.least("grp1", "grp2").alias("grp1"), F.greatest("grp1", "grp2").alias("grp2")
     ).distinct()
     mixed = ranges.where("low != high").select(F.col("grp").alias("grp1"), F.col("grp").alias("grp2"))
     rest = (
-        pairs.union(mixed).join(side(labels, 1, "grp", "class", "id", "label"), "grp1")
-        .join(side(labels, 2, "grp", "class", "id", "label"), "grp2").where("label1 != label2")
-        .select(F.col("class1").alias("a"), F.col("class2").alias("b"), "id1", "id2")
+        pairs.union(mixed).join(_side(labels, 1, "grp", "class", "label"), "grp1")
+        .join(_side(labels, 2, "grp", "class", "label"), "grp2").where("label1 != label2").select("class1", "class2")
     )
-    more = _verified(rest, texts, threshold, width)
+    more = _verified(rest, classes, texts, threshold, width)
     final = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     found = classes.join(final, classes["class"] == final["node"], "left").select(
