@@ -35,11 +35,11 @@ _SLICE = 1 << 14
 _FLUSH = 1 << 21
 
 
-def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
-    """A level from 0 (not frequent) per sketch counter, over the shingles of all documents.
+def shingle_counts(docs: DataFrame, text: str, width: int) -> np.ndarray:
+    """Shingles of all documents per counter, each counter standing for a part of the hashes.
 
-    A counter has a level above 0 when it exceeds the mean by six standard deviations of
-    evenly spread shingles; levels then grow with the square root of two.
+    A shingle's counter also counts others, but evenly spread ones vary little: a shingle found
+    in some dozens of documents is rarely among those with the lowest counters.
     """
     size = 1 << SKETCH_BITS
 
@@ -65,19 +65,17 @@ def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
 
     schema = "start int, counts array<long>"
     parts = map_rows(docs.select(text), count, schema, 8).repartition(size // _SLICE, "start")
-    total = np.zeros(size)
+    total = np.zeros(size, np.int64)
     for row in map_rows(parts, add, schema, 8).collect():
         total[row["start"] : row["start"] + _SLICE] = row["counts"]
-    above = total - total.mean()
-    levels = np.ceil(2 * np.log2(np.maximum(above, 1))) + 1
-    return np.where(above > 6 * np.sqrt(total.mean()) + 1, levels, 0).astype(np.uint8)
+    return np.minimum(total, 2**32 - 1).astype(np.uint32)
 
 
 def _digest(values: np.ndarray, *more: int) -> int:
     return int.from_bytes(hashlib.blake2b(values.tobytes() + repr(more).encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def describe_sets(docs: DataFrame, levels: np.ndarray, threshold: int, width: int, text: str, key: str) -> DataFrame:
+def describe_sets(docs: DataFrame, counts: np.ndarray, threshold: int, width: int, text: str, key: str) -> DataFrame:
     """(id, n, class, grp, prefix, parity, bits) per row: size, digests of set and prefix, the prefix.
 
     ``parity`` holds a bit for each of at least ``n`` parts of the shingle hashes (a power of
@@ -90,8 +88,8 @@ def describe_sets(docs: DataFrame, levels: np.ndarray, threshold: int, width: in
             held = distinct_shingles(content, width)
             n = len(held)
             first = n - -(-threshold * n // 100) + 1 if n else 0
-            level = levels[(held >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-            start = held[np.argsort(level, kind="stable")[:first]] if level.any() else held[:first]
+            frequency = counts[(held >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+            start = held[np.argsort(frequency, kind="stable")[:first]]
             parts = max(256, 1 << (n - 1).bit_length()) if n else 256
             odd = np.bincount((held & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
             parity, bits = (
@@ -179,8 +177,8 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     ``component_id`` is the smallest key reachable over links between similar documents.
     """
     checkpoint_root(docs.sparkSession)
-    levels = shingle_levels(docs, text, width)
-    rows = describe_sets(docs, levels, threshold, width, text, key).checkpoint()
+    counts = shingle_counts(docs, text, width)
+    rows = describe_sets(docs, counts, threshold, width, text, key).checkpoint()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     classes = rows.where("n > 0").groupBy("class", "grp", "n").agg(
