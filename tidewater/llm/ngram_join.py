@@ -193,8 +193,9 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("shingle")
     postings = postings.join(shared, "shingle").distinct().checkpoint()
 
-    # One comparison per group and shingle, with the shingle's first group.
-    hubs = postings.groupBy("shingle").agg(F.min("grp").alias("hub"))
+    # One comparison per group and shingle, with the shingle's first group in one of four orders.
+    order = F.xxhash64("grp", F.pmod("shingle", F.lit(4)))
+    hubs = postings.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "grp")).alias("x")).select("shingle", F.col("x.grp").alias("hub"))
     near = postings.join(hubs, "shingle").where("grp != hub").select(F.col("grp").alias("grp1"), F.col("hub").alias("grp2")).distinct()
     fields = ("grp", "n", "class", "bits")
     near = near.join(_side(heads, 1, *fields), "grp1").join(_side(heads, 2, *fields), "grp2").where(_may_link(threshold, _bits_apart()))
