@@ -86,3 +86,12 @@ def test_post_language_fill_agrees_on_known_languages(spark, sf001, scratch):
     assert {r.lang for r in missing.collect()} <= labels
     n_missing = posts.filter("lang is null or lang = 'und'").select("id_str").distinct().count()
     assert missing.count() == n_missing
+
+
+def test_folds_of_a_class_differ_by_one_row_at_most(spark):
+    from tidewater.plans.language import _with_folds
+
+    rows = spark.range(100).selectExpr("id as doc", "if(id < 31, 'de', 'en') as lang")
+    counts = _with_folds(rows, 3, 1).groupBy("lang", "fold").count().collect()
+    sizes = {lang: sorted(r["count"] for r in counts if r["lang"] == lang) for lang in ("de", "en")}
+    assert sizes == {"de": [10, 10, 11], "en": [23, 23, 23]}

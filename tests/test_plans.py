@@ -43,9 +43,3 @@ def test_sentiment_reads_posts_once_and_only_needed_fields(spark, sf001, capsys)
 def test_top_k_queries_keep_k_rows_per_task(spark, sf001, capsys):
     assert "TakeOrderedAndProject" in _plan(tr.busiest_stops_from_tables(spark, sf001), capsys)
     assert "TakeOrderedAndProject" in _plan(ps.post_search_from_tables(spark, sf001), capsys)
-
-
-def test_country_lookup_is_inlined(spark, sf001, capsys):
-    plan = _plan(ps.location_countries_from_tables(spark, sf001), capsys)
-    assert not _read_schemas(plan, "place_aliases")
-    assert "Join" not in plan

@@ -1,6 +1,8 @@
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_same
 from tidewater.operators.textfeatures import chi2_survival
 from tidewater.plans import polarity as po
@@ -77,3 +79,14 @@ def test_reloaded_model_predicts_the_same(spark, sf0001, scratch):
     a = model.transform(corpus).select("id", F.col("prediction").alias("p1"))
     b = again.transform(corpus).select("id", F.col("prediction").alias("p2"))
     assert a.join(b, "id").filter("p1 <> p2").count() == 0
+
+
+def test_training_survives_a_class_without_training_rows(spark, scratch):
+    from tidewater.operators.splits import hash_split
+    from tidewater.plans.polarity import SPLIT_SEED, SPLIT_WEIGHTS, train_polarity
+
+    rows = [(str(4 * (i % 2)), f"{('bad', 'good')[i % 2]} day number{i}") for i in range(60)]
+    corpus = spark.createDataFrame(rows, "polarity string, text string")
+    test = hash_split(corpus, "text", SPLIT_WEIGHTS, SPLIT_SEED, names=("train", "test")).where("side = 'test'").first()["text"]
+    odd = corpus.withColumn("polarity", F.when(F.col("text") == test, "2").otherwise(F.col("polarity")))
+    assert 0 < train_polarity(spark, odd, f"{scratch}/model").first()["weighted_f1"] < 1

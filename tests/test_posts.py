@@ -75,11 +75,23 @@ def test_approx_authors_within_five_percent(spark, sf001):
         assert got[c] >= 1 and abs(got[c] - n) <= 0.05 * n
 
 
-def test_joined_country_lookup_agrees_with_inlined_map(spark, odd):
-    from tidewater.operators import places
+def test_country_lookup_takes_any_number_of_aliases(spark):
+    from tidewater.operators.places import with_country
 
-    posts = read_table(spark, odd, "posts").select(F.col("user.location").alias("loc")).distinct()
+    names = [("UK", "United Kingdom"), ("uk", "Ukraine"), *[(f"place {i}", f"land {i}") for i in range(10_001)]]
+    aliases = spark.createDataFrame(names, "alias string, country string")
+    posts = spark.createDataFrame([("x, Uk ",), (None,), ("",), ("Place 10000, nowhere",)], "loc string")
+    found = {r["loc"]: r["country"] for r in with_country(posts, aliases, "loc", "country").collect()}
+    assert found == {"x, Uk ": "United Kingdom", None: "None", "": "Other", "Place 10000, nowhere": "land 10000"}
+
+
+def test_authors_count_once_by_their_earliest_delivery(spark, odd):
+    from tidewater.plans.posts import approx_authors_by_country
+
+    posts = read_table(spark, odd, "posts").where("lang = 'en'").limit(1)
+    one = posts.withColumn("full_text", F.lit("global warming")).withColumn("text", F.lit(None).cast("string"))
+    later = one.withColumn("received_at", F.expr("received_at + interval 1 hour"))
+    at = lambda df, place: df.withColumn("user", F.col("user").withField("location", F.lit(place)))
     aliases = read_table(spark, odd, "place_aliases")
-    inlined = places.with_country(posts, aliases, "loc", "country")
-    joined = places._with_country_joined(posts, aliases, "loc", "country")
-    assert rows_of(inlined) == rows_of(joined.select("loc", "country"))
+    both = at(one, "London, United Kingdom").unionByName(at(later, "France"))
+    assert [r["country"] for r in approx_authors_by_country(both, aliases).collect()] == ["United Kingdom"]

@@ -81,3 +81,10 @@ def test_timetable_load_quarantine_law(spark, odd, scratch):
     quarantined = tr.quarantined_calls(spark, paths["calls"])
     assert loaded + quarantined.count() == st.count()
     assert quarantined.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_time_with_a_trailing_line_feed_is_malformed(spark):
+    from tidewater.functions.timetable import seconds_of_day
+
+    times = spark.createDataFrame([("12:00:00",), ("12:00:00\n",)], "t string")
+    assert [r[0] for r in times.select(seconds_of_day("t")).collect()] == [43200, None]

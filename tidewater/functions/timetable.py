@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One- or two-digit hours, minutes and seconds 00 to 59.
-TIME_OF_DAY = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+TIME_OF_DAY = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def _col(c):

@@ -94,6 +94,8 @@ def principal_components(
         if np.all(resid < tol):
             break
         v, _ = np.linalg.qr(cv)
+    else:
+        raise RuntimeError(f"no convergence after {max_iter} passes; largest relative residual {resid.max():.3g}")
     return lam, vecs[:, :k], mu
 
 

@@ -4,9 +4,8 @@ A location is split on commas, each piece trimmed and compared with the aliases
 ignoring case; the last matching piece decides.  No match (an empty location included)
 gives ``'Other'`` and a missing location ``'None'``.
 
-The alias table has a small fixed size, so it is checked and then inlined as a map
-literal: the lookup becomes a pure column expression with no join and no shuffle, and
-it works unchanged on streams.  An alias table above the size limit is joined instead.
+Only distinct locations are looked up.  Aliases that differ only by case count as one, with
+the alphabetically last country.
 """
 
 from __future__ import annotations
@@ -16,59 +15,21 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import trim_ws
 
-ALIAS_INLINE_LIMIT = 10_000
-
 
 def _pieces(location: Column) -> Column:
     return F.transform(F.split(location, ","), lambda p: F.lower(trim_ws(p)))
 
 
-def alias_map(aliases: DataFrame, limit: int = ALIAS_INLINE_LIMIT) -> Column | None:
-    """A map literal ``lower(alias) -> country``, or None when the table is too large."""
-    small = aliases.select(F.lower("alias").alias("a"), "country").limit(limit + 1).collect()
-    if len(small) > limit:
-        return None
-    pairs = []
-    for r in small:
-        pairs += [F.lit(r["a"]), F.lit(r["country"])]
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*pairs)
-
-
-def country_expr(location: Column, mapping: Column) -> Column:
-    """Country of a location, given an alias map from :func:`alias_map`."""
-    hits = F.filter(
-        F.transform(_pieces(location), lambda p: F.try_element_at(mapping, p)),
-        lambda x: x.isNotNull(),
-    )
-    last = F.try_element_at(hits, F.lit(-1))
-    return F.when(location.isNull(), F.lit("None")).otherwise(F.coalesce(last, F.lit("Other")))
-
-
 def with_country(
     df: DataFrame, aliases: DataFrame, location: str = "location", out: str = "country"
 ) -> DataFrame:
     """Add the country column ``out`` for the location column ``location``."""
-    mapping = alias_map(aliases)
-    if mapping is not None:
-        return df.withColumn(out, country_expr(F.col(location), mapping))
-    return _with_country_joined(df, aliases, location, out)
-
-
-def _with_country_joined(df: DataFrame, aliases: DataFrame, location: str, out: str) -> DataFrame:
-    """Join-based lookup for alias tables too large to inline; resolves distinct locations."""
-    locs = df.select(F.col(location).alias("_loc")).distinct()
+    locs = df.select(F.col(location).alias("_loc")).where("_loc is not null").distinct()
     parts = locs.select("_loc", F.posexplode(_pieces(F.col("_loc"))).alias("_pos", "_piece"))
     keyed = aliases.select(F.lower("alias").alias("_piece"), F.col("country").alias("_c"))
     keyed = keyed.groupBy("_piece").agg(F.max("_c").alias("_c"))
     hits = parts.join(keyed, on="_piece", how="inner").groupBy("_loc").agg(
         F.max_by("_c", "_pos").alias("_hit")
     )
-    resolved = locs.join(hits, on="_loc", how="left").select(
-        "_loc",
-        F.when(F.col("_loc").isNull(), F.lit("None"))
-        .otherwise(F.coalesce("_hit", F.lit("Other")))
-        .alias(out),
-    )
-    return df.join(resolved, df[location].eqNullSafe(resolved["_loc"]), "left").drop("_loc")
+    found = F.when(F.col(location).isNull(), F.lit("None")).otherwise(F.coalesce("_hit", F.lit("Other")))
+    return df.join(hits, F.col(location) == F.col("_loc"), "left").withColumn(out, found).drop("_loc", "_hit")

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.text import nonword_tokens
+from tidewater.operators.metrics import weighted_f1
 from tidewater.operators.relational import spread, value_counts
 from tidewater.operators.splits import hash_split
 from tidewater.operators.textfeatures import categorical_chi2, chi2_survival, vocabulary
@@ -128,13 +128,18 @@ def train_polarity(
     test = sided.filter(F.col("side") == "test")
     model = polarity_pipeline().fit(train)
     model.write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(test)
-    f1 = MulticlassClassificationEvaluator(metricName="f1").evaluate(scored)
+    saved = PipelineModel.load(model_path)
+    # Without its input column the label indexer stands aside, so a class without training rows
+    # is scored like any other.
+    scored = saved.transform(test.withColumnRenamed("polarity", "truth"))
+    names = next(stage.labels for stage in saved.stages if isinstance(stage, StringIndexerModel))
+    decoded = F.array(*[F.lit(name) for name in names])[F.col("prediction").cast("int")]
+    f1 = weighted_f1(scored.select(F.col("truth").alias("label"), decoded.alias("prediction"))).first()["weighted_f1"]
     counts = sided.groupBy().agg(
         F.count(F.when(F.col("side") == "train", 1)).alias("train_rows"),
         F.count(F.when(F.col("side") == "test", 1)).alias("test_rows"),
     )
-    return counts.select("train_rows", "test_rows", F.lit(float(f1)).alias("weighted_f1"))
+    return counts.select("train_rows", "test_rows", F.lit(float(f1 or 0.0)).alias("weighted_f1"))
 
 
 def read_polarity_csv(spark: SparkSession, path: str) -> DataFrame:

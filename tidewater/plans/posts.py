@@ -276,13 +276,15 @@ def tracked_statuses(posts: DataFrame) -> DataFrame:
 def approx_authors_by_country(posts: DataFrame, aliases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct authors of tracked posts per country (HyperLogLog++).
 
+    A status delivered several times counts where its earliest delivery places it.
+
     Each task keeps one fixed-size sketch per country, so memory does not grow with
     the number of authors and a country holding most posts is no hotter than others.
     """
     hits = posts.filter(tracked(DEFAULT_PHRASES, DEFAULT_LANGS)).select(
-        F.col("user.id").alias("author"), F.col("user.location").alias("location")
+        "id_str", "received_at", F.col("user.id").alias("author"), F.col("user.location").alias("location")
     )
-    located = with_country(hits, aliases, "location", "country")
+    located = with_country(earliest_delivery(hits), aliases, "location", "country")
     return located.groupBy("country").agg(F.approx_count_distinct("author", rsd).alias("authors"))
 
 

@@ -209,7 +209,7 @@ def stage_calls(stoptimes: DataFrame) -> DataFrame:
     arr, dep = F.col("arrival_time"), F.col("departure_time")
     arr_s, dep_s = seconds_of_day(arr), seconds_of_day(dep)
     seq = F.col("stop_sequence")
-    seq_ok = seq.rlike(r"^[+-]?[0-9]+$") & F.expr("try_cast(stop_sequence AS INT)").isNotNull()
+    seq_ok = seq.rlike(r"^[+-]?[0-9]+\z") & F.expr("try_cast(stop_sequence AS INT)").isNotNull()
     reason = (
         F.when(~is_blank(arr) & arr_s.isNull(), F.lit("malformed arrival_time"))
         .when(~is_blank(dep) & dep_s.isNull(), F.lit("malformed departure_time"))

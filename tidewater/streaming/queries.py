@@ -97,7 +97,7 @@ def live_opinion_by_country_from_tables(spark, root, model_path: str | None = No
 def tracked_records(posts: DataFrame) -> DataFrame:
     """JSON records of every tracked status (values from its latest delivery)."""
     ids = posts.filter(tracked(jobs.STANCE_PHRASES, ("en",))).select("id_str")
-    return encode_records(posts).join(ids, on="id_str", how="left_semi")
+    return encode_records(posts.join(ids, on="id_str", how="left_semi"))
 
 
 def scored_post_records_from_tables(spark, root, model_path: str | None = None) -> DataFrame:
