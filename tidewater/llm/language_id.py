@@ -67,7 +67,7 @@ def fit_profiles(
         F.col(key).alias("k"), F.col(lang).alias("lang"), F.col(text).alias("text")
     )
     shares = known.groupBy("lang").agg((F.lit(float(chars)) / F.sum(F.length("text"))).alias("share"))
-    chosen = known.join(shares, "lang").where(
+    chosen = known.join(F.broadcast(shares), "lang").where(  # one row per language
         F.pmod(F.xxhash64(F.lit("profile"), "k"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
     )
 
