@@ -43,3 +43,13 @@ def test_sentiment_reads_posts_once_and_only_needed_fields(spark, sf001, capsys)
 def test_top_k_queries_keep_k_rows_per_task(spark, sf001, capsys):
     assert "TakeOrderedAndProject" in _plan(tr.busiest_stops_from_tables(spark, sf001), capsys)
     assert "TakeOrderedAndProject" in _plan(ps.post_search_from_tables(spark, sf001), capsys)
+
+
+def test_busiest_stops_are_broadcast_to_the_stops(spark, sf001, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(tr.busiest_stops_from_tables(spark, sf001), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin Inner" in plan

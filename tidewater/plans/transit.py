@@ -106,8 +106,9 @@ def busiest_stops(stoptimes: DataFrame, stops: DataFrame, k: int = 3) -> DataFra
     broadcast to the stops scan.
     """
     top = top_values(stoptimes.select("stop_id"), "stop_id", k, name="calls")
-    names = stops.select("stop_id", "name_stop")
-    joined = names.join(F.broadcast(top), on="stop_id", how="right")
+    winners = F.broadcast(top.select("stop_id"))
+    names = stops.select("stop_id", "name_stop").join(winners, on="stop_id")
+    joined = top.join(names, on="stop_id", how="left")
     return joined.select(
         F.col("rank"), F.col("stop_id"), F.col("calls"), F.col("name_stop")
     ).orderBy("rank")
