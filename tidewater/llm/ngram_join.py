@@ -6,7 +6,8 @@ reach the threshold if the first few of each (its prefix) have one in common.
 1. A sketch of fixed size counts the shingles of all documents.  It only serves the order, so
    its errors cost time and never a link.
 2. Documents with equal sets become one class; classes with equal size and prefix one group.
-3. Groups that share a prefix shingle, and whose sizes allow the threshold, are candidates.
+3. Groups that share a prefix shingle are candidates if their sizes, and the shingle's place in
+   both, allow the threshold.
    Each is first compared with one group per shingle; classes found similar are joined into
    components.  Then only candidates in different components are compared, so that a large
    group of near copies is never compared pair by pair.
@@ -115,6 +116,16 @@ def _may_link(threshold: int, apart: Column) -> Column:
     )
 
 
+def _may_begin(threshold: int) -> Column:
+    """Whether a shingle at place1 and place2 of two ordered sets can be their first common one.
+
+    All other common shingles would then follow it in both.  Similar sets pass at their first
+    common shingle, so that it is enough to look at the pairs that pass.
+    """
+    left = F.least(F.col("n1") - F.col("place1"), F.col("n2") - F.col("place2"))
+    return left * (100 + threshold) >= threshold * (F.col("n1") + F.col("n2"))
+
+
 def _bits_apart() -> Column:
     """Differing parities among 256 parts, from bits1 and bits2 (null if either is null)."""
     return sum((F.bit_count(F.col("bits1")[i].bitwiseXOR(F.col("bits2")[i])) for i in range(4)), F.lit(0))
@@ -189,7 +200,7 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     led = rows.join(bounded_broadcast(groups), ["grp", "class", "id"])
     heads = led.select("grp", "n", "class", F.when(F.col("members") == 1, F.col("bits")).alias("bits")).dropDuplicates(["grp"]).checkpoint()
 
-    postings = led.select("grp", F.explode("prefix").alias("shingle"))
+    postings = led.select("grp", F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("shingle")
     postings = postings.join(shared, "shingle").distinct().checkpoint()
 
@@ -214,9 +225,10 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     hub_label = hubs.join(marks.select(F.col("grp").alias("hub"), F.col("low").alias("hub_label")), "hub").select("shingle", "hub_label")
     placed = postings.join(marks, "grp")
     strays = placed.join(hub_label, "shingle").where("low != hub_label or high != hub_label")
-    one, two = _side(strays, 1, *fields, "shingle"), _side(placed, 2, *fields, "shingle")
+    one, two = _side(strays, 1, *fields, "shingle", "place"), _side(placed, 2, *fields, "shingle", "place")
     apart = "grp1 != grp2 and (low1 != low2 or high1 != high2 or low1 != high1)"
-    pairs = one.join(two, F.col("shingle1") == F.col("shingle2")).where(F.expr(apart) & _may_link(threshold, _bits_apart())).select(
+    possible = F.expr(apart) & _may_begin(threshold) & _may_link(threshold, _bits_apart())
+    pairs = one.join(two, F.col("shingle1") == F.col("shingle2")).where(possible).select(
         F.least("grp1", "grp2").alias("grp1"), F.greatest("grp1", "grp2").alias("grp2")
     ).distinct()
     mixed = ranges.where("low != high").select(F.col("grp").alias("grp1"), F.col("grp").alias("grp2"))
