@@ -32,6 +32,7 @@ from tidewater.operators.relational import bounded_broadcast
 from tidewater.workspace import checkpoint_root
 
 SKETCH_BITS = 20
+_PARTS = 1024  # of the shingle hashes, with one parity bit each
 _SLICE = 1 << 14
 _FLUSH = 1 << 21
 
@@ -80,8 +81,8 @@ def describe_sets(docs: DataFrame, counts: np.ndarray, threshold: int, width: in
     """(id, n, class, grp, prefix, parity, bits) per row: size, digests of set and prefix, the prefix.
 
     ``parity`` holds a bit for each of at least ``n`` parts of the shingle hashes (a power of
-    two, 256 or more): whether the set has an odd number of shingles there.  ``bits`` holds the
-    same for 256 parts.
+    two, ``_PARTS`` or more): whether the set has an odd number of shingles there.  ``bits``
+    holds the same for ``_PARTS`` parts.
     """
 
     def describe(rows):
@@ -91,10 +92,10 @@ def describe_sets(docs: DataFrame, counts: np.ndarray, threshold: int, width: in
             first = n - -(-threshold * n // 100) + 1 if n else 0
             frequency = counts[(held >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
             start = held[np.argsort(frequency, kind="stable")[:first]]
-            parts = max(256, 1 << (n - 1).bit_length()) if n else 256
+            parts = max(_PARTS, 1 << (n - 1).bit_length()) if n else _PARTS
             odd = np.bincount((held & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
             parity, bits = (
-                np.packbits(x.astype(bool)).view(np.int64).tolist() for x in (odd, odd.reshape(-1, 256).sum(axis=0) & 1)
+                np.packbits(x.astype(bool)).view(np.int64).tolist() for x in (odd, odd.reshape(-1, _PARTS).sum(axis=0) & 1)
             )
             yield k, n, _digest(held), _digest(start, n), start.view(np.int64).tolist(), parity, bits
 
@@ -117,18 +118,19 @@ def _may_link(threshold: int, apart: Column) -> Column:
 
 
 def _may_begin(threshold: int) -> Column:
-    """Whether a shingle at place1 and place2 of two ordered sets can be their first common one.
+    """Whether a shingle at place1 and place2 of two ordered sets can be the first that similar ones share.
 
-    All other common shingles would then follow it in both.  Similar sets pass at their first
-    common shingle, so that it is enough to look at the pairs that pass.
+    It is not if the shingles just before it are equal too, or if too few follow in either set
+    to reach the threshold.  Similar sets pass at their first common shingle.
     """
     left = F.least(F.col("n1") - F.col("place1"), F.col("n2") - F.col("place2"))
-    return left * (100 + threshold) >= threshold * (F.col("n1") + F.col("n2"))
+    enough = left * (100 + threshold) >= threshold * (F.col("n1") + F.col("n2"))
+    return enough & F.coalesce(F.col("before1") != F.col("before2"), F.lit(True))
 
 
 def _bits_apart() -> Column:
-    """Differing parities among 256 parts, from bits1 and bits2 (null if either is null)."""
-    return sum((F.bit_count(F.col("bits1")[i].bitwiseXOR(F.col("bits2")[i])) for i in range(4)), F.lit(0))
+    """Differing parities among ``_PARTS`` parts, from bits1 and bits2 (null if either is null)."""
+    return sum((F.bit_count(F.col("bits1")[i].bitwiseXOR(F.col("bits2")[i])) for i in range(_PARTS // 64)), F.lit(0))
 
 
 def _parities_apart() -> Column:
@@ -200,7 +202,10 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     led = rows.join(bounded_broadcast(groups), ["grp", "class", "id"])
     heads = led.select("grp", "n", "class", F.when(F.col("members") == 1, F.col("bits")).alias("bits")).dropDuplicates(["grp"]).checkpoint()
 
-    postings = led.select("grp", F.posexplode("prefix").alias("place", "shingle"))
+    entries = F.transform(
+        "prefix", lambda x, i: F.struct(x.alias("shingle"), i.alias("place"), F.get("prefix", i - 1).alias("before"))
+    )
+    postings = led.select("grp", F.inline(entries))
     shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("shingle")
     postings = postings.join(shared, "shingle").distinct().checkpoint()
 
@@ -225,7 +230,8 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     hub_label = hubs.join(marks.select(F.col("grp").alias("hub"), F.col("low").alias("hub_label")), "hub").select("shingle", "hub_label")
     placed = postings.join(marks, "grp")
     strays = placed.join(hub_label, "shingle").where("low != hub_label or high != hub_label")
-    one, two = _side(strays, 1, *fields, "shingle", "place"), _side(placed, 2, *fields, "shingle", "place")
+    fields += ("shingle", "place", "before")
+    one, two = _side(strays, 1, *fields), _side(placed, 2, *fields)
     apart = "grp1 != grp2 and (low1 != low2 or high1 != high2 or low1 != high1)"
     possible = F.expr(apart) & _may_begin(threshold) & _may_link(threshold, _bits_apart())
     pairs = one.join(two, F.col("shingle1") == F.col("shingle2")).where(possible).select(
