@@ -12,10 +12,18 @@ def test_csv_concat_matches_sql_and_has_one_header(spark, sf001, scratch):
     out = f"{scratch}/concat"
     df = delimited.csv_concat_from_tables(spark, sf001, out)
     assert_same(df, sf001, delimited.CSV_CONCAT_SQL)
-    header = open(glob.glob(f"{out}/header.csv/part-*")[0]).read()
-    assert header == '"tweet","existence","existence_confidence"\n'
-    for part in glob.glob(f"{out}/data/part-*"):
-        assert not open(part).read().startswith('"tweet"')
+    header, *parts = sorted(glob.glob(f"{out}/part-*"))
+    assert open(header).read() == '"tweet","existence","existence_confidence"\n'
+    assert parts and not any(open(part).read().startswith('"tweet"') for part in parts)
+
+
+def test_merged_csv_keeps_awkward_fields(spark, scratch):
+    # Made-up fields: a carriage return before the first line break, quotes, null and empty.
+    rows = [("a\rb", " x "), ('say "hi", you', None), ("", "two\nlines")]
+    first = spark.createDataFrame(rows[:1], "a string, b string").coalesce(1)
+    second = spark.createDataFrame(rows[1:], "c string, d string").coalesce(1)
+    got = delimited.concat_frames(spark, [first, second], f"{scratch}/merged")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
 
 
 def test_concat_by_position_ignores_second_header(spark):

@@ -1,30 +1,31 @@
 """Appending delimited files by column position.
 
-The merged rows are written in parallel as headerless CSV part files under
-``<out>/data`` and the first input's column names as a one-line ``<out>/header.csv``;
-the header file followed by the part files, in name order, is one CSV with a single
-header line.  No task ever has to hold the whole file.
+The merged rows are written in parallel as part files of one folder, the first of which
+holds only the header line: the part files in name order are one CSV with a single
+header.  No task ever has to hold the whole file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.sources.files import concat_by_position, read_csv, read_headed_csv, write_csv
+from tidewater.sources.files import concat_by_position, csv_lines, read_csv, read_headed_csv
 from tidewater.sources.tables import read_table
 from tidewater.workspace import run_folder
 
 
 def write_single_header_csv(spark: SparkSession, df: DataFrame, out: str) -> None:
-    write_csv(df, f"{out}/data", header=False)
     names = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
-    spark.createDataFrame([(names,)], "value string").coalesce(1).write.text(
-        f"{out}/header.csv"
-    )
+    # The header needs a file to itself, but a union may merge frames of one partition each.
+    header = spark.range(0, 2, 1, 2).where("id = 0").select(F.lit(names).alias("value"))
+    header.union(csv_lines(df)).write.text(out)
 
 
 def read_single_header_csv(spark: SparkSession, out: str, schema) -> DataFrame:
-    return read_csv(spark, f"{out}/data", schema, header=False)
+    """Read the rows back: all part files but the first, which is the header."""
+    rows = read_csv(spark, out, schema, header=False, line_sep="\n")
+    return rows.where(~F.col("_metadata.file_name").startswith("part-00000"))
 
 
 def concat_frames(spark: SparkSession, frames: list[DataFrame], out: str) -> DataFrame:

@@ -142,17 +142,17 @@ def train_polarity(
     return counts.select("train_rows", "test_rows", F.lit(float(f1 or 0.0)).alias("weighted_f1"))
 
 
-def read_polarity_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_polarity_csv(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Read the corpus as headerless CSV with six named string columns.
 
     Quoted fields may hold line breaks, so files are parsed whole (one task per file).
     """
-    return read_csv(spark, path, POLARITY_CORPUS, header=False, multi_line=True)
+    return read_csv(spark, path, POLARITY_CORPUS, header=False, multi_line=True, line_sep=line_sep)
 
 
-def train_polarity_file(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
+def train_polarity_file(spark: SparkSession, csv_path: str, out: str, line_sep: str | None = None) -> DataFrame:
     """The polarity training job over a headerless corpus CSV; outputs go under ``out``."""
-    corpus = read_polarity_csv(spark, csv_path)
+    corpus = read_polarity_csv(spark, csv_path, line_sep)
     return train_polarity(spark, corpus, f"{out}/polarity.model", report_dir=out)
 
 

@@ -36,19 +36,23 @@ def read_csv(
     encoding: str = "UTF-8",
     drop_malformed: bool = False,
     sep: str = ",",
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Read CSV with a declared schema.
 
     ``multi_line`` allows quoted fields holding line breaks (such files are read one
     task per file).  ``drop_malformed`` drops rows whose fields do not parse into the
     schema; the schema is applied to every field so the outcome does not depend on
-    which columns a query later uses.
+    which columns a query later uses.  ``line_sep`` states the line break; without it,
+    the first break in a file decides, even one inside a quoted field.
     """
     reader = spark.read.schema(schema).options(**_CSV_COMMON)
     reader = reader.option("header", str(header).lower()).option("sep", sep)
     reader = reader.option("multiLine", str(multi_line).lower()).option("encoding", encoding)
     # An unquoted empty field is null; a quoted empty field is the empty string.
     reader = reader.option("nullValue", NULL_SENTINEL).option("emptyValue", "")
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     if drop_malformed:
         reader = reader.option("mode", "DROPMALFORMED").option("columnPruning", "false")
     else:
@@ -56,6 +60,11 @@ def read_csv(
     return reader.csv(path)
 
 
+def csv_lines(df: DataFrame) -> DataFrame:
+    """Each row as one CSV line (column ``value``), as :func:`write_csv` writes it."""
+    return df.select(F.to_csv(F.struct(*df.columns), _CSV_COMMON | {"emptyValue": '""'}).alias("value"))
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write CSV without white-space trimming; fields holding separators are quoted.
 
