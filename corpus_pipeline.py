@@ -44,7 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place every piece in a training sequence."""
+    """Tokenise the documents and place every piece, with its token ids, in a training sequence."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     return packing.pack(packing.token_pieces(docs, tokenizer))
 

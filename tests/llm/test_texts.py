@@ -156,11 +156,14 @@ def test_packing(spark):
     path = os.path.join(FOLDER, packing.TOKENIZER_FILE)
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
-    packed = packing.pack(packing.token_pieces(rows(spark, texts), path, 256), 256).toPandas().sort_values(["sequence_id", "offset"])
+    frame = packing.pack(packing.token_pieces(rows(spark, texts), path, 256), 256)
+    packed = frame.toPandas().sort_values(["sequence_id", "offset"])
+    sums = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.with_checksums(frame).collect()}
     for r in packed.itertuples():
         ids = np.array(plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [1], "<u4")
         part = ids[r.start : r.start + r.length]
-        assert r.ids_crc32 == zlib.crc32(part.tobytes()) and r.start == 256 * r.piece and len(part) == r.length
+        assert list(r.ids) == part.tolist() and r.start == 256 * r.piece and len(part) == r.length
+        assert sums[r.doc_id, r.piece] == zlib.crc32(part.tobytes())
     before = packed.groupby("sequence_id").length.cumsum() - packed.length
     assert (before == packed.offset).all() and (packed.offset + packed.length <= 256).all()
     assert packed.sequence_id.nunique() <= -(-packed.length.sum() // 256) + 1

@@ -8,6 +8,7 @@ the pieces out by rank, updates the gaps, and goes on until the pieces of that l
 placed, opening new sequences when no gap is large enough.  A sweep works on lengths and gaps
 with their counts, of which there are no more than a sequence has places, however many
 documents there are; single pieces stay in the cluster and look up their place by rank.
+Every piece keeps its token ids, so that the rows of a sequence, in order of offset, hold all of it.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,7 +32,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tidewater.llm.texts import documents, map_rows
 from tidewater.operators.ids import with_row_ids
-from tidewater.workspace import checkpoint_root
+from tidewater.workspace import run_folder
 
 CAPACITY = 4096
 END_ID = 1
@@ -82,19 +84,19 @@ def load_encoder(tokenizer_file: str) -> WordEncoder:
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
-    """(key, piece, start, length, ids_crc32): each document's ids and end id, cut at ``capacity``."""
+    """(key, piece, start, length, ids): each document's ids and end id, cut at ``capacity``."""
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = load_encoder(tokenizer_file)
         for k, content in rows:
-            ids = encoder.encode(content) + end
-            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at : at + 4 * capacity]
-                yield k, piece, at // 4, len(part) // 4, zlib.crc32(part)
+            ids = np.frombuffer(encoder.encode(content) + end, "<i4")
+            for piece, at in enumerate(range(0, len(ids), capacity)):
+                part = ids[at : at + capacity]
+                yield k, piece, at, len(part), part
 
-    schema = f"{key} {dict(docs.dtypes)[key]}, piece int, start long, length long, ids_crc32 long"
-    return map_rows(docs.select(key, text), cut, schema, 5000)
+    schema = f"{key} {dict(docs.dtypes)[key]}, piece int, start long, length long, ids array<int>"
+    return map_rows(docs.select(key, text), cut, schema, 1000)
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -141,13 +143,15 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
 def pack(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: sequences filled without gaps from 0.
 
-    ``pieces`` needs the columns of ``token_pieces``, with lengths from 1 to ``capacity``.
+    ``pieces`` needs the columns key, piece and length, with lengths from 1 to ``capacity``; all
+    its columns are kept.  Only these three are sorted, and the places then meet the whole rows.
     """
-    checkpoint_root(pieces.sparkSession)
-    names = [key, "piece", "start", "length", "ids_crc32"]
-    held = pieces.select(*names).checkpoint()
+    spark = pieces.sparkSession
+    path = f"{run_folder(spark, 'packing')}/pieces.parquet"
+    pieces.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    held = spark.read.parquet(path)
     counts = {r["length"]: r["count"] for r in held.groupBy("length").count().collect()}
-    ranked = with_row_ids(held, ["length", key, "piece"], "at", 0)
+    ranked = with_row_ids(held.select("_row", "length", key, "piece"), ["length", key, "piece"], "at", 0)
     before, total = {}, 0
     for length in sorted(counts):
         before[length], total = total, total + counts[length]
@@ -159,16 +163,31 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id") -> Da
             found = places[np.searchsorted(places[:, 0], at, side="right") - 1]
             turn, side = np.divmod(at - found[:, 0], found[:, 4])
             yield from (
-                (*r[1:], s, o)
+                (r[1], s, o)
                 for r, s, o in zip(some, (found[:, 3] + turn).tolist(), (found[:, 5] + side * found[:, 1]).tolist())
             )
 
-    kind = dict(pieces.dtypes)[key]
-    schema = f"{key} {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return map_rows(ranked.select("at", *names), place, schema, 10_000)
+    placed = map_rows(ranked.select("at", "_row"), place, "_row long, sequence_id long, offset long", 10_000)
+    return held.join(placed, "_row").select(*pieces.columns, "sequence_id", "offset")
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """``packed`` with ``ids_crc32``, of the ids as little-endian 32-bit integers, in place of ``ids``."""
+    others = [c for c in packed.columns if c != "ids"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(batch.num_columns - 1)
+            values = ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)
+            sums = [zlib.crc32(values[a:b]) for a, b in pairwise(ids.offsets.to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums, pa.int64())], names=[*others, "ids_crc32"])
+
+    schema = packed.select(*others).schema.add("ids_crc32", "long")
+    return packed.select(*others, "ids").mapInArrow(run, schema)
 
 
 def packed_documents_from_tables(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Place of every document piece, with the tokenizer file in ``folder`` (or TOKENIZER_DIR)."""
+    """Place and checksum of every document piece, with the tokenizer file in ``folder`` (or TOKENIZER_DIR)."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(token_pieces(documents(spark, tables_dir), path))
+    packed = with_checksums(pack(token_pieces(documents(spark, tables_dir), path)))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
