@@ -136,6 +136,19 @@ def test_secret_spans(spark):
     assert KEY not in clean[2] or len(clean[2]) < len(texts[2])
 
 
+def test_secrets_beside_names_paths_and_other_secrets(spark):
+    key, uuid = "4f2b9c1e7a3d4e5f8b6a0c1d", "4f2b9c1e-7a3d-4e5f-8b6a-0c1d2e3f4a5b"
+    before = ["id=", "key=", "/v1/files/", "sample/", "EXAMPLE_", f"/files/{uuid}/", f"AKIA{'Q7' * 8}/", "n=12345678901234567890/"]
+    texts = [f"see {b}{k} here" for b in before for k in (key, key.upper(), KEY)]
+    texts += [f"/files/{uuid}/{uuid}", "id=12345678901234567890", "x" * 30 + "1"]
+    found = secret_scan.find_secrets(rows(spark, texts)).orderBy("doc_id").collect()
+    for text, r in zip(texts[:-3], found):
+        at = text.index(" here") - 24
+        hidden = {i for s in r.secret_spans for i in range(s.start, s.end)}
+        assert len(hidden & set(range(at, at + 24))) >= 20, (text, r.secret_spans)
+    assert [r.secret_spans for r in found[-3:]] == [[], [], []]
+
+
 def test_window_entropy_against_direct_counts(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices("aabbcdef0123", k=draw.randint(20, 45))) for _ in range(40)]

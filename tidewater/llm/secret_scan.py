@@ -5,7 +5,9 @@ Beyond them, candidate strings of at least ``WINDOW`` key characters are judged
 entropy in a sliding window, against a threshold for their character class (hexadecimal or
 base 64).  The entropy comes from the sum of c*log2(c) over the counts c of the window's
 characters; each step corrects that sum for the character that leaves and the one that enters.
-Candidates that match an allow-list pattern, or overlap a pattern's match, are left out.
+A run of key characters may join names, path parts and several keys.  So harmless parts, and those
+that a pattern matched, are blanked out of it and the rest is judged; hexadecimal strings in
+it are also judged on their own, by their own threshold.  Spans of both classes may overlap.
 
 Positions count code points from 0, ends exclusive.  A null text is read as empty.
 """
@@ -25,12 +27,13 @@ PATTERNS = [
 ]
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{%d,}"
+HEX = r"[0-9a-fA-F]{%d,}"
 THRESHOLDS = {"entropy_hex": 3.0, "entropy_base64": 3.8}
-ALLOWED = [
-    r"^[^0-9]*$",  # words and paths without a digit
-    r"^[0-9_=+/-]*$",  # numbers and dates
-    r"(?i)example|sample|placeholder|changeme|x{6}",
-    r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",  # UUIDs
+ALLOWED = r"^([^0-9]*|[0-9_=+/-]*)$"  # words and paths without a digit, numbers and dates
+# Harmless parts of a candidate, each with its length.
+HARMLESS = [
+    (r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", 36),  # UUIDs
+    ("(?i)example", 7), ("(?i)sample|x{6}", 6), ("(?i)placeholder", 11), ("(?i)changeme", 8),
 ]
 SPAN = "array<struct<start:int,place:int,end:int,kind:string>>"
 
@@ -106,17 +109,40 @@ def window_entropy(text: Column, threshold: Column, window: int = WINDOW) -> Col
     return F.when(F.length(text) >= window, result)
 
 
+def _blanked(x: Column, base: Column) -> Column:
+    """The candidate's text with spaces for its harmless parts and for what ``base`` spans of it."""
+    text = x["match"]
+    for pattern, length in HARMLESS:
+        text = F.regexp_replace(text, pattern, " " * length)
+    size = F.length(x["match"])
+    known = F.filter(base, lambda b: (b["start"] < x["start"] + size) & (b["end"] > x["start"]))
+
+    def blank(held: Column, b: Column) -> Column:
+        first, end = F.greatest(b["start"] - x["start"], F.lit(0)), F.least(b["end"] - x["start"], size)
+        return F.concat(F.substring(held, F.lit(1), first), F.repeat(F.lit(" "), end - first), F.substring(held, end + 1, size))
+
+    return F.aggregate(known, text, blank)
+
+
+def _within(parts: Column, pattern: str) -> Column:
+    """Every match of ``pattern`` in the parts, with its start in the whole text."""
+    return F.flatten(F.transform(parts, lambda x: F.transform(
+        _located(x["match"], pattern),
+        lambda m: F.struct((x["start"] + m["start"]).alias("start"), m["match"].alias("match")),
+    )))
+
+
 def _entropy_spans(text: Column, base: Column) -> Column:
     """Spans of candidate strings whose windows reach their class's threshold."""
     kinds = list(THRESHOLDS)
-    candidates = F.filter(
-        _located(text, CANDIDATE % WINDOW),
-        lambda x: ~F.rlike(x["match"], F.lit("|".join(f"({p})" for p in ALLOWED)))
-        & ~F.exists(base, lambda b: (b["start"] < x["start"] + F.length(x["match"])) & (b["end"] > x["start"])),
+    runs = F.transform(
+        _located(text, CANDIDATE % WINDOW), lambda x: F.struct(x["start"].alias("start"), _blanked(x, base).alias("match"))
     )
+    mixed = F.filter(_within(runs, CANDIDATE % WINDOW), lambda x: ~F.rlike(x["match"], F.lit(f"^{HEX % WINDOW}$")))
+    candidates = F.filter(F.concat(_within(runs, HEX % WINDOW), mixed), lambda x: ~F.rlike(x["match"], F.lit(ALLOWED)))
 
     def judge(x: Column) -> Column:
-        is_hex = F.rlike(x["match"], F.lit("^([0-9a-f]+|[0-9A-F]+)$"))
+        is_hex = F.rlike(x["match"], F.lit(f"^{HEX % WINDOW}$"))
         limit = F.when(is_hex, THRESHOLDS[kinds[0]]).otherwise(THRESHOLDS[kinds[1]])
         return F.struct(x["start"].alias("start"), is_hex.alias("is_hex"), window_entropy(x["match"], limit).alias("at"))
 
