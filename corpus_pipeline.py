@@ -33,9 +33,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group linked by five-word shingles with similarity 0.8."""
-    linked = ngram_join.link_documents(docs, threshold=80, width=5)
-    return docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of every group linked by five-word shingles with similarity 0.8.
+
+    It is the row with the smallest id.  Rows get a key of their own first, since ids may be
+    missing or repeated.
+    """
+    path = f"{run_folder(spark, 'near_duplicates')}/documents.parquet"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    linked = ngram_join.link_documents(rows, threshold=80, width=5, key="_row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = linked.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
