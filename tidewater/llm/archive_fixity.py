@@ -19,17 +19,21 @@ FAN_OUT = 16
 
 
 def record_leaves(records: DataFrame, file: str = "file", offset: str = "offset", record: str = "record") -> DataFrame:
-    """(file, offset, size, digest) of every record; null bytes are read as none.
+    """(file, offset, size, digest) of every place with records; null bytes are read as none.
 
-    Rows that repeat a file and offset count once, with their smallest digest.
+    Several records at one file and offset share a leaf: the total of their sizes, and the
+    SHA-256 of all their digests in order.
     """
     data = F.coalesce(F.col(record).cast("binary"), F.lit(b""))
     leaves = records.select(
         F.col(file).alias("file"), F.col(offset).cast("long").alias("offset"),
-        F.octet_length(data).alias("size"), F.unhex(F.sha2(data, 256)).alias("digest"),
+        F.octet_length(data).cast("long").alias("size"), F.unhex(F.sha2(data, 256)).alias("digest"),
     )
-    least = F.min(F.struct("digest", "size")).alias("x")
-    return leaves.groupBy("file", "offset").agg(least).select("file", "offset", "x.size", "x.digest")
+    all_digests = F.array_sort(F.collect_list("digest")).alias("all")
+    joined = F.concat_ws(",", F.transform("all", F.hex))
+    digest = F.when(F.size("all") == 1, F.col("all")[0]).otherwise(F.unhex(F.sha2(joined, 256)))
+    held = leaves.groupBy("file", "offset").agg(F.sum("size").alias("size"), all_digests)
+    return held.select("file", "offset", "size", digest.alias("digest"))
 
 
 def _parents(nodes: DataFrame, span: int) -> DataFrame:
@@ -86,7 +90,7 @@ def _below(nodes: DataFrame, suspect: DataFrame, at: str, span: int) -> DataFram
 
 def _differing(left: DataFrame, right: DataFrame, at: str) -> DataFrame:
     """Nodes of either side without an equal one at the same place of the other."""
-    size = [F.col("size")] if "size" in left.columns else [F.lit(None).cast("int")]
+    size = [F.col("size")] if "size" in left.columns else [F.lit(None).cast("long")]
     one = left.select("file", at, F.col("digest").alias("d1"), *[s.alias("s1") for s in size])
     two = right.select("file", at, F.col("digest").alias("d2"), *[s.alias("s2") for s in size])
     return one.join(two, ["file", at], "full").where(~F.col("d1").eqNullSafe(F.col("d2")))
