@@ -36,8 +36,8 @@ def _symbols() -> np.ndarray:
     return table
 
 
-def ranked_ngrams(text: str, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text's ``length`` most frequent n-grams, as integers, and their counts.
+def ranked_ngrams(text: str, length: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The text's n-grams, or its ``length`` most frequent ones, as integers, and their counts.
 
     Most frequent first, ties by the n-gram.  Three code points of 21 bits fill an integer.
     """
@@ -75,7 +75,7 @@ def fit_profiles(
         totals: dict[str, dict[int, int]] = {}
         for name, content in rows:
             held = totals.setdefault(name, {})
-            for gram, n in zip(*(a.tolist() for a in ranked_ngrams(content, 4 * length))):
+            for gram, n in zip(*(a.tolist() for a in ranked_ngrams(content))):
                 held[gram] = held.get(gram, 0) + n
         for name, held in totals.items():
             for gram, n in held.items():

@@ -45,37 +45,54 @@ def build_page(ids: np.ndarray, rows: np.ndarray, page_rows: int = PAGE_ROWS) ->
     return page | {"below": below, "rows": pivots, "apart": _away(pivots, pivot), "radii": np.array([p["radius"] for p in below])}
 
 
+def _merged(best: np.ndarray, names: np.ndarray, who: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    """Put the scores of rows ``ids`` for points ``who`` among each point's best, in place."""
+    k = best.shape[1]
+    points = np.unique(who)
+    who = np.concatenate((np.repeat(points, k), who))
+    scores, ids = np.concatenate((best[points].ravel(), scores)), np.concatenate((names[points].ravel(), ids))
+    order = np.lexsort((ids, -scores, who))
+    starts = np.searchsorted(who[order], points)
+    kept = order[starts[:, None] + np.arange(k)]
+    best[points], names[points] = scores[kept], ids[kept]
+
+
 def best_in_tree(tree: dict, ids: np.ndarray, points: np.ndarray, k: int) -> list[tuple[int, int, float]]:
-    """(query id, row id, inner product): each point's ``k`` best rows, its own id left out."""
-    out = []
-    for own, q in zip(ids.tolist(), points):
-        length = float(np.sqrt(q @ q))
-        top: list[tuple[float, int]] = []  # a heap with the k-th best first, as (score, -id)
-        waiting = [(-np.inf, 0, tree, float(q @ tree["pivot"]))]
-        count = 0
-        while waiting:
-            bound, _, page, at_pivot = heapq.heappop(waiting)
-            least = top[0][0] if len(top) == k else -np.inf
-            if -bound < least - _SLACK:
-                break
-            reach = at_pivot + length * (page["apart"] + page.get("radii", 0.0))
-            kept = np.flatnonzero(reach >= least - _SLACK)
-            scores = page["rows"][kept] @ q
-            if "below" in page:
-                for i, score in zip(kept.tolist(), scores.tolist()):
-                    count += 1
-                    heapq.heappush(waiting, (-(score + length * page["radii"][i]), count, page["below"][i], score))
-                continue
-            good = np.flatnonzero(scores >= least)
-            for score, name in sorted(zip(scores[good].tolist(), (-page["ids"][kept[good]]).tolist()), reverse=True)[: k + 1]:
-                if name == -own:
-                    continue
-                if len(top) < k:
-                    heapq.heappush(top, (score, name))
-                elif (score, name) > top[0]:
-                    heapq.heapreplace(top, (score, name))
-        out += [(own, -name, score) for score, name in top]
-    return out
+    """(query id, row id, inner product): each point's ``k`` best rows, its own id left out.
+
+    All points search together.  The page that promises any of them most comes first, and is
+    read once for those whose bound admits it.
+    """
+    lengths = np.sqrt((points**2).sum(axis=1))
+    best = np.full((len(ids), k), -np.inf)
+    names = np.full((len(ids), k), np.iinfo(np.int64).max)
+    everyone = np.arange(len(ids))
+    waiting = [(-np.inf, 0, tree, everyone, points @ tree["pivot"], np.full(len(ids), np.inf))]
+    count = 0
+    while waiting:
+        _, _, page, who, at_pivot, bound = heapq.heappop(waiting)
+        live = bound >= best[who, -1] - _SLACK
+        who, at_pivot = who[live], at_pivot[live]
+        if not len(who):
+            continue
+        reach = at_pivot[:, None] + lengths[who, None] * (page["apart"] + page.get("radii", 0.0))
+        admitted = reach >= best[who, -1:] - _SLACK
+        entries = np.flatnonzero(admitted.any(axis=0))
+        scores, admitted = points[who] @ page["rows"][entries].T, admitted[:, entries]
+        if "below" in page:
+            for i, entry in enumerate(entries.tolist()):
+                chosen = admitted[:, i]
+                at_entry = scores[chosen, i]
+                bounds = at_entry + lengths[who[chosen]] * page["radii"][entry]
+                count += 1
+                heapq.heappush(waiting, (-float(bounds.max()), count, page["below"][entry], who[chosen], at_entry, bounds))
+            continue
+        good = (scores >= best[who, -1:]) & (page["ids"][entries] != ids[who, None])
+        at, entry = np.nonzero(good)
+        if len(at):
+            _merged(best, names, who[at], scores[at, entry], page["ids"][entries[entry]])
+    at, place = np.nonzero(np.isfinite(best))
+    return list(zip(ids[at].tolist(), names[at, place].tolist(), best[at, place].tolist()))
 
 
 def top_products(

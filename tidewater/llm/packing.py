@@ -37,7 +37,7 @@ from tidewater.workspace import run_folder
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 LONGEST_CACHED = 100
 
 
@@ -94,6 +94,7 @@ def token_pieces(
             for piece, at in enumerate(range(0, len(ids), capacity)):
                 part = ids[at : at + capacity]
                 yield k, piece, at, len(part), part
+        encoder.clear()  # the process may go on to other work
 
     schema = f"{key} {dict(docs.dtypes)[key]}, piece int, start long, length long, ids array<int>"
     return map_rows(docs.select(key, text), cut, schema, 1000)

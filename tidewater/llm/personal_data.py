@@ -38,7 +38,7 @@ WORD_KINDS = ("number", "name", "word")
 REACH = 12  # words on either side of an entity
 SETTING = 3  # words beyond those, on either side
 LEAST_SHARE = 0.8
-LEAST_SETTINGS = 3
+LEAST_SETTINGS = 5
 LEAST_VARIETY = 0.6
 _FILTER_BITS = 1 << 22
 _HELD_WORDS = 500_000

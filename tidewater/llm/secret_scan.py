@@ -4,7 +4,8 @@ Three patterns find assignments to telling names, access keys and long hexadecim
 Beyond them, candidate strings of at least ``WINDOW`` key characters are judged by Shannon
 entropy in a sliding window, against a threshold for their character class (hexadecimal or
 base 64).  The entropy comes from the sum of c*log2(c) over the counts c of the window's
-characters; each step corrects that sum for the character that leaves and the one that enters.
+characters; each step updates the counts and the sum for the character that leaves and the one
+that enters.
 A run of key characters may join names, path parts and several keys.  So harmless parts, and those
 that a pattern matched, are blanked out of it and the rest is judged; hexadecimal strings in
 it are also judged on their own, by their own threshold.  Spans of both classes may overlap.
@@ -78,35 +79,36 @@ def _weight(count: Column) -> Column:
 
 
 def window_entropy(text: Column, threshold: Column, window: int = WINDOW) -> Column:
-    """First and last place (from 0) at which a window of ``text`` reaches ``threshold`` bits.
+    """First and last place (from 0) at which a window of an ASCII ``text`` reaches ``threshold`` bits.
 
     A struct (first, last), null in both when no window does or the text is shorter.
-    """
-    chars = F.split(text, "")
-    head = F.slice(chars, 1, window)
-    begin = F.aggregate(
-        F.array_distinct(head), F.lit(0.0), lambda s, c: s + _weight(F.size(F.filter(head, lambda x: x == c)))
-    )
 
-    def reached(total: Column) -> Column:
-        return F.lit(window).cast("double") * (F.log2(F.lit(float(window))) - threshold) >= total - 1e-9
-
-    def step(state: Column, i: Column) -> Column:
-        kept = F.slice(chars, i + 1, window - 1)
-        leaving = F.size(F.filter(kept, lambda x: x == F.get(chars, i - 1)))
-        entering = F.size(F.filter(kept, lambda x: x == F.get(chars, i + window - 1)))
-        total = state["total"] - _weight(leaving + 1) + _weight(leaving) + _weight(entering + 1) - _weight(entering)
-        return F.struct(
-            total.alias("total"),
-            F.coalesce(state["first"], F.when(reached(total), i)).alias("first"),
-            F.when(reached(total), i).otherwise(state["last"]).alias("last"),
-        )
-
-    at_start = F.when(reached(begin), F.lit(0))
-    state = F.struct(begin.alias("total"), at_start.alias("first"), at_start.alias("last"))
-    steps = F.when(F.length(text) > window, F.sequence(F.lit(1), F.length(text) - window)).otherwise(F.array().cast("array<int>"))
-    result = F.aggregate(steps, state, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
-    return F.when(F.length(text) >= window, result)
+    The counts of the window's characters are kept as a text, with one character for each of the
+    128 possible ones, and each step changes two of them.
+    """
+    least = F.lit(window).cast("double") * (F.log2(F.lit(float(window))) - threshold) + 1e-9
+
+    def scan(chars: Column) -> Column:
+        def step(state: Column, event: Column) -> Column:
+            # Even events take the character before the window out, odd ones the next character in.
+            at, enters = F.floor(event / 2).cast("int"), event % 2 == 1
+            code = F.ascii(F.get(chars, F.when(enters, at).otherwise(at - window))) + 1
+            count = F.ascii(F.substring(state["counts"], code, F.lit(1))) - 65
+            change = F.when(enters, 1).otherwise(-1)
+            total = state["total"] - _weight(count) + _weight(count + change)
+            hit = F.when(enters & (at >= window - 1) & (total <= least), at - window + 1)
+            return F.when(enters | (at >= window), F.struct(
+                total.alias("total"), F.overlay(state["counts"], F.char(65 + count + change), code).alias("counts"),
+                F.coalesce(state["first"], hit).alias("first"), F.coalesce(hit, state["last"]).alias("last"),
+            )).otherwise(state)
+
+        none = F.lit(None).cast("int")
+        state = F.struct(F.lit(0.0).alias("total"), F.lit("A" * 128).alias("counts"), none.alias("first"), none.alias("last"))
+        events = F.sequence(F.lit(0), 2 * F.size(chars) - 1)
+        return F.aggregate(events, state, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+
+    # As an array's element the characters are split once, not at each step.
+    return F.when(F.length(text) >= window, F.transform(F.array(F.split(text, "")), scan)[0])
 
 
 def _blanked(x: Column, base: Column) -> Column:
@@ -171,8 +173,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping ones become one."""
-    found = find_secrets(docs, text)
-    content = F.col(text)
+    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("content"))  # whatever its columns are called
+    found = find_secrets(packed, "content")
+    content = F.col("content")
 
     def step(state: Column, x: Column) -> Column:
         new = x["start"] >= state["at"]
@@ -188,7 +191,7 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]")
         lambda s: F.concat(s["out"], content.substr(s["at"] + 1, F.length(content))),
     )
     replaced = F.when(F.size("secret_spans") > 0, clean).otherwise(content)
-    return found.withColumn(text, replaced).select(*docs.columns)
+    return found.select(*[replaced.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _listed(spans: Column) -> Column:

@@ -41,6 +41,9 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+_TEXTS = 1000  # described at a time
+
+
 def add_columns(
     docs: DataFrame, text: str, describe: Callable[[list[str | None]], Iterable[tuple]], schema: str, keep: list[str]
 ) -> DataFrame:
@@ -53,14 +56,18 @@ def add_columns(
     kept = [c for c in keep if c not in new.names]
     arrow = to_arrow_schema(new)
 
+    sent = kept if text in kept else [*kept, text]  # a long text is sent once
+    place = sent.index(text)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                found = zip(*describe(batch.column(batch.num_columns - 1).to_pylist()))
+            for start in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(start, _TEXTS)
+                found = zip(*describe(part.column(place).to_pylist()))
                 values = [pa.array(c, f.type) for c, f in zip(found, arrow)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *values], names=[*kept, *new.names])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *values], names=[*kept, *new.names])
 
-    chosen = docs.select(*kept, docs[text].alias("text to describe"))
+    chosen = docs.select(*sent)
     return chosen.mapInArrow(run, StructType([*docs.select(*kept).schema, *new]))
 
 

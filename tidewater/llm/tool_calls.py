@@ -4,14 +4,15 @@ Calls and results of a conversation meet by call id.  Calls are put in topologic
 call comes after every call whose result it needs.  Arguments are checked against the tool's
 parameters.  The message has its keys in order, no spaces, and numbers in one form.
 
-Expected columns, each nullable except the ids:
+Expected columns, each nullable:
 
 * calls: conv_id, call_id, turn, name, arguments (a JSON object as text), needs (array of call ids)
 * results: conv_id, call_id, turn, content
 * schemas: name, parameter, type (string, integer, number, boolean, array or object), required
 
-A call id that occurs again in its conversation counts once, at its first turn; so does a
-repeated result.  Needs that name no call of the conversation are ignored.
+Of calls with the same id in a conversation the first by turn is linked, and so it is with
+results.  Others that differ from it are returned as ``repeated``, and those without an id as
+``no id``; rows that are equal count once.  Needs that name no call of the conversation are ignored.
 """
 
 from __future__ import annotations
@@ -30,6 +31,16 @@ def _first(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()).groupBy(*IDS).agg(held).select(*IDS, "x.*")
 
 
+def _not_linked(rows: DataFrame, linked: DataFrame, *columns: str) -> DataFrame:
+    """The distinct rows without an id, or with another content than the linked row of their id."""
+    known = linked.select(*IDS, F.struct(*columns).alias("known"))
+    both = rows.select(*IDS, *columns).distinct().join(known, IDS, "left")
+    missing = F.col("conv_id").isNull() | F.col("call_id").isNull()
+    return both.where(~F.struct(*columns).eqNullSafe(F.col("known"))).drop("known").withColumn(
+        "status", F.when(missing, "no id").otherwise("repeated")
+    )
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 without needs, else one more than the highest level needed.
 
@@ -97,6 +108,8 @@ def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """(conv_id, call_id, level, turn, status, errors, message) per call, and per result without a call.
 
+    Calls and results that are not linked follow with the status ``no id`` or ``repeated``.
+
     Sort a conversation by (level, turn, call_id) for its topological order.  Status is ``ok``,
     ``invalid`` (argument errors), ``cyclic``, ``unanswered`` or ``orphan`` (a result only);
     the first that applies from the right.  ``message`` is canonical JSON of the call and its
@@ -112,6 +125,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.when(F.col("is_call").isNull(), "orphan").when(F.col("is_result").isNull(), "unanswered")
         .when(F.col("level").isNull(), "cyclic").when(F.col("errors").isNotNull(), "invalid").otherwise("ok")
     )
+    answers = answers.withColumnRenamed("result_turn", "turn")
+    unlinked = _not_linked(calls, own, "turn", "name", "arguments", "needs").unionByName(
+        _not_linked(results, answers, "turn", "content"), allowMissingColumns=True
+    )
+    joined = joined.withColumn("status", status).withColumn("turn", F.coalesce("turn", "result_turn")).unionByName(
+        unlinked, allowMissingColumns=True
+    )
     parsed = F.try_parse_json(F.col("arguments"))
     rest = [F.col("call_id").alias("id"), F.col("name"), F.col("content").alias("result")]
     message = F.when(
@@ -119,6 +139,6 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.concat(F.lit('{"arguments":'), F.to_json(parsed), F.lit(","), F.substring(F.to_json(F.struct(*rest)), 2, 1 << 30)),
     ).otherwise(F.to_json(F.struct("arguments", *rest)))
     return joined.select(
-        *IDS, "level", F.coalesce("turn", "result_turn").alias("turn"), status.alias("status"),
+        *IDS, "level", "turn", "status",
         F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), message.alias("message"),
     )
