@@ -19,17 +19,26 @@ from tidewater.workspace import run_folder
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with numbered columns, whose names clash with none, and the text's new name."""
+    names = [f"column {i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names), names[docs.columns.index("text")]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those unlike every language learned from the others."""
-    found = language_id.identify(docs, language_id.fit_profiles(docs), docs.columns)
+    held, text = _numbered(docs)
+    found = language_id.identify(held, language_id.fit_profiles(docs), held.columns, text)
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*docs.columns)
+    return found.where(known).select(*held.columns).toDF(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that rank below the cut learned from the quality labels."""
     weights, cut = quality.fit_ranking(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, weights, cut, docs.columns).where("predicted = 1").select(*docs.columns)
+    held, text = _numbered(docs)
+    found = quality.score_quality(held, weights, cut, held.columns, text)
+    return found.where("predicted = 1").select(*held.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
