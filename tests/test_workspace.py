@@ -13,4 +13,4 @@ def test_each_run_gets_a_fresh_folder(spark):
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b
     assert a.startswith(checkpoint_root(spark) + "/job/")
-    assert os.path.isdir(a) and not os.listdir(a)
+    assert not os.path.exists(a)  # the job's writer creates it, wherever its file system is

@@ -8,7 +8,6 @@ which is then registered as the session's checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,7 +40,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     base = checkpoint_root(spark)
-    path = f"{base}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/{job}/{uuid.uuid4().hex}"
