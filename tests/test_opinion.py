@@ -10,6 +10,9 @@ CASES = [
     (op.location_counts_from_tables, op.LOCATION_COUNTS_SQL),
     (op.location_opinion_counts_from_tables, op.LOCATION_OPINION_COUNTS_SQL),
     (op.daily_opinion_counts_from_tables, op.DAILY_OPINION_COUNTS_SQL),
+    (op.weekly_opinion_by_country_from_tables, op.WEEKLY_OPINION_BY_COUNTRY_SQL),
+    (op.opinion_by_people_from_tables, op.OPINION_BY_PEOPLE_SQL),
+    (op.opinion_changes_from_tables, op.OPINION_CHANGES_SQL),
 ]
 
 
@@ -52,3 +55,17 @@ def test_distinct_before_join_keeps_many_to_many(spark):
     aliases = spark.createDataFrame([("Canada", "Canada")], "alias string, country string")
     got = sorted(tuple(r) for r in op.attach_opinions(logged, results, aliases).select(*op.MERGED_COLUMNS).collect())
     assert got == [("1", "same text", 1, "Canada"), ("2", "same text", 1, "Other")]
+
+
+def test_people_and_changes_on_few_posts(spark):
+    day = "timestamp'2026-03-0{} 12:00:00'"
+    held = [
+        ("1", 7, 0, "Canada", 1), ("2", 7, 1, "Canada", 2), ("3", 7, 1, "Canada", 3), ("4", 7, 2, "France", 3),
+        ("5", 8, 0, "Canada", 1), ("6", 8, 1, "Canada", 1), ("7", 9, 2, "Canada", 1), ("7", 9, 1, "Canada", 1), ("8", None, 1, "Canada", 1),
+    ]
+    rows = " union all ".join(
+        f"select '{i}' id_str, cast({u or 'null'} as bigint) user_id, {o} opinion, '{c}' country, {day.format(d)} created_at" for i, u, o, c, d in held
+    )
+    merged = spark.sql(rows)
+    assert sorted(map(tuple, op.opinion_by_people(merged).collect())) == [("Canada", 3, 0, 1, 0, 2), ("France", 1, 0, 0, 1, 0)]
+    assert sorted(map(tuple, op.opinion_changes(merged).collect())) == [(0, 1, 2, 2, 1.0), (1, 1, 1, 1, 0.5), (1, 2, 1, 1, 0.5)]
