@@ -33,3 +33,42 @@ def test_timetable_load_writes_tables(sf0001, scratch):
     out = f"{scratch}/tt"
     assert _run("timetable-load", "--tables", sf0001, "--out", out).returncode == 0
     assert sorted(os.listdir(out)) == ["calls", "stops", "trips"]
+
+
+def test_missing_lexicon_stops_with_a_message(scratch):
+    with open(f"{scratch}/posts.csv", "w") as f:
+        f.write("id,user,created_at,text,clean_text\n1,a,2026-03-01T00:00:00.000000Z,good day,good day\n")
+    args = ("--posts", f"{scratch}/posts.csv", "--lexicon", f"{scratch}/lexicon.txt", "--out", f"{scratch}/out")
+    failed = _run("sentiment-file", *args)
+    assert failed.returncode == 1 and b"lexicon.txt" in failed.stderr.splitlines()[-1]
+    assert not os.path.exists(f"{scratch}/out")
+    with open(f"{scratch}/lexicon.txt", "w") as f:
+        f.write("good\t1.5\t0.2\t[1, 2]\ngood\t2.0\n")
+    assert _run("sentiment-file", *args).returncode == 0
+    lines = [line for name in sorted(os.listdir(f"{scratch}/out")) if name.endswith(".csv") for line in open(f"{scratch}/out/{name}")]
+    assert lines == ["Tweet,Sentiment Score,Sentiment\n", "good day,2.0,positive\n"]
+
+
+def test_train_score_live_and_complete(sf0001, scratch):
+    # Annotations made up for the test.
+    with open(f"{scratch}/annotations.csv", "w", encoding="ISO-8859-1") as f:
+        f.write("tweet,existence,existence_confidence\n")
+        for i in range(60):
+            f.write(f"{('warming is été real', 'it is a hoax', 'who knows')[i % 3]} {i},{('Y', 'N', 'NA')[i % 3]},1\n")
+    assert _run("stance-prepare", "--annotations", f"{scratch}/annotations.csv", "--out", f"{scratch}/prepared").returncode == 0
+    trained = _run("stance-train", "--prepared", f"{scratch}/prepared", "--out", f"{scratch}/models")
+    assert trained.returncode == 0 and b"naive_bayes" in trained.stdout
+    model = f"{scratch}/models/naive_bayes"
+    stream = ("--posts", sf0001, "--glob", "posts.parquet", "--once")
+    assert _run("ingest", *stream, "--out", f"{scratch}/log").returncode == 0
+    assert pq.read_table(f"{scratch}/log/log").num_rows > 0
+    assert _run("live-scoring", *stream, "--out", f"{scratch}/live", "--model", model).returncode == 0
+    assert os.listdir(f"{scratch}/live/csv")
+    results = pq.read_table(os.path.join(sf0001, "opinion_results.parquet"))
+    os.mkdir(f"{scratch}/results")
+    pq.write_table(results, f"{scratch}/results/0.parquet")
+    counts = [results.num_rows]
+    for _ in range(2):
+        assert _run("missed-scoring", "--tables", sf0001, "--results", f"{scratch}/results", "--model", model).returncode == 0
+        counts.append(pq.read_table(f"{scratch}/results").num_rows)
+    assert counts[0] < counts[1] == counts[2]

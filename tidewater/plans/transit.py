@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.timetable import is_blank, parse_hms, seconds_of_day
 from tidewater.operators.relational import top_values, value_counts
+from tidewater.sources.files import read_bulk_json
+from tidewater.sources.schemas import TABLES
 from tidewater.sources.tables import read_table
 from tidewater.workspace import run_folder
 
@@ -258,6 +260,15 @@ def load_timetable(
     return paths
 
 
+def load_timetable_files(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Load the bulk files ``<folder>/stops``, ``trips`` and ``stoptimes`` as :func:`load_timetable` does.
+
+    Each may be one file or a folder of files, in which action lines alternate with JSON records.
+    """
+    feeds = [read_bulk_json(spark, f"{folder}/{name}", TABLES[name]) for name in ("stops", "trips", "stoptimes")]
+    return load_timetable(*feeds, out)
+
+
 def loaded_calls(spark: SparkSession, calls_path: str) -> DataFrame:
     return typed_calls(spark.read.parquet(calls_path))
 

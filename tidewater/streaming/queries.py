@@ -21,10 +21,12 @@ from tidewater.plans.polarity import train_polarity
 from tidewater.plans.posts import FULL_TEXT, TRACKED, encode_records
 from tidewater.plans.sentiment import SCORED_POSTS_SQL, WS_SQL_CLASS
 from tidewater.plans.stance import prepare_stance, train_stance_model
+from tidewater.sources.files import append_table
+from tidewater.sources.schemas import OPINION_RESULTS
 from tidewater.sources.tables import read_table
 from tidewater.streaming import jobs
 from tidewater.streaming.core import post_stream
-from tidewater.workspace import run_folder
+from tidewater.workspace import checkpoint_root, run_folder
 
 
 def stance_model(spark, root, out: str) -> str:
@@ -118,6 +120,23 @@ def score_tracked_posts(posts: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def score_missed_posts(posts: DataFrame, results_path: str, model_path: str) -> DataFrame:
+    """Score the tracked posts without a line in the scorer's results, and append their lines there.
+
+    Returns (id_str, tweet, opinion) of the posts scored.  They are stored before the append, so
+    that a failure leaves the results as they were and a second run finds nothing to do.
+    """
+    spark = posts.sparkSession
+    checkpoint_root(spark)
+    known = spark.read.schema(OPINION_RESULTS).parquet(results_path).select("tweet")
+    missed = logged_posts(posts).select("id_str", "tweet", "received_at").join(known, "tweet", "left_anti")
+    opinion = F.col("prediction").cast("int").alias("opinion")
+    scored = PipelineModel.load(model_path).transform(missed).select("id_str", "tweet", "received_at", opinion).checkpoint()
+    window = F.window("received_at", "20 seconds", "20 seconds")["start"].alias("window_start")
+    append_table(scored.select(window, F.col("opinion").cast("float").alias("opinion"), "tweet"), results_path)
+    return scored.drop("received_at")
+
+
 def movie_polarity_by_day(posts: DataFrame, model_path: str) -> DataFrame:
     """Predicted polarity counts of tracked movie posts per UTC day of first arrival.
 
@@ -144,6 +163,16 @@ def movie_polarity_by_day_from_tables(spark, root, model_path: str | None = None
     return movie_polarity_by_day(read_table(spark, root, "posts"), model_path)
 
 
+def missed_post_scoring_from_tables(spark, root, model_path: str | None = None, results_path: str | None = None) -> DataFrame:
+    """Complete the scorer's results at ``results_path``, by default a copy of the folder's table."""
+    out = run_folder(spark, "missed_post_scoring")
+    model_path = model_path or stance_model(spark, root, out)
+    if not results_path:
+        results_path = f"{out}/opinion_results.parquet"
+        read_table(spark, root, "opinion_results").write.parquet(results_path)
+    return score_missed_posts(read_table(spark, root, "posts"), results_path, model_path)
+
+
 def tracked_post_scoring_from_tables(spark, root, model_path: str | None = None) -> DataFrame:
     out = run_folder(spark, "tracked_post_scoring")
     model_path = model_path or stance_model(spark, root, out)
