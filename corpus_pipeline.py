@@ -44,12 +44,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group linked by five-word shingles with similarity 0.8.
 
-    It is the row with the smallest id.  Rows get a key of their own first, since ids may be
-    missing or repeated.
+    It is the row with the smallest id.  As ids may be missing or repeated, rows are told apart by
+    their place in the files of ``docs``, which must be read from Parquet.
     """
-    path = f"{run_folder(spark, 'near_duplicates')}/documents.parquet"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    rows = docs.withColumn("_row", place)
     linked = ngram_join.link_documents(rows, threshold=80, width=5, key="_row")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     first = linked.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
