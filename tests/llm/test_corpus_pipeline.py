@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_good_quality, keep_known_languages, keep_one_of_each_group, redact_secrets, run
 
 
-def test_one_row_of_each_group_with_repeated_and_missing_ids(spark):
+def test_one_row_of_each_group_with_repeated_and_missing_ids(spark, scratch):
     draw = random.Random(2)
     one, two, three, four = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(80)) for _ in range(4))
     held = [
@@ -16,7 +16,8 @@ def test_one_row_of_each_group_with_repeated_and_missing_ids(spark):
         (None, three), (None, three), (None, four), (8, four),
         (1, ""), (2, None), (None, " "),  # nothing to compare
     ]
-    docs = spark.createDataFrame(held, "doc_id long, text string")
+    spark.createDataFrame(held, "doc_id long, text string").write.parquet(f"{scratch}/documents")
+    docs = spark.read.parquet(f"{scratch}/documents")
     kept = keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     want = [(5, one + " more"), (5, two), (None, three), (8, four), (1, ""), (2, None), (None, " ")]
