@@ -72,6 +72,12 @@ def location_counts(by_pair: DataFrame) -> DataFrame:
     return by_pair.groupBy("location").agg(F.sum("count").cast("long").alias("count"))
 
 
+def opinions_by_location(by_pair: DataFrame) -> DataFrame:
+    """(location, posts, denies, believes, neutral) from the country-by-opinion counts."""
+    held = [F.sum(F.when(F.col("opinion") == code, F.col("count")).otherwise(0)).alias(name) for code, name in enumerate(OPINIONS)]
+    return by_pair.groupBy("location").agg(F.sum("count").alias("posts"), *held)
+
+
 def daily_opinion_counts(merged: DataFrame) -> DataFrame:
     return merged.groupBy(utc_date("created_at").alias("day"), "opinion").agg(
         F.count(F.lit(1)).alias("count")
@@ -123,26 +129,32 @@ def opinion_changes(merged: DataFrame) -> DataFrame:
 def opinion_reports(
     spark: SparkSession, posts: DataFrame, results: DataFrame, aliases: DataFrame, out: str
 ) -> dict[str, str]:
-    """Write the merged rows and the three count reports under ``out``.
+    """Attach the scorer's opinions to the logged posts and write the reports under ``out``."""
+    return write_opinion_reports(attach_opinions(logged_posts(posts), results, aliases), out)
+
+
+def write_opinion_reports(merged: DataFrame, out: str) -> dict[str, str]:
+    """Write merged rows and their three count reports under ``out``.
 
     The merged rows are written once as Parquet (cutting the lineage of the join), then
     the TSV files are produced from that table: the merged rows, the combined report,
     and its two margins.
     """
-    merged = attach_opinions(logged_posts(posts), results, aliases)
+    spark = merged.sparkSession
     paths = {
         "merged_table": f"{out}/merged.parquet",
         "merged": f"{out}/merged.tsv",
         "opinion": f"{out}/opinion_count.tsv",
         "location": f"{out}/location_count.tsv",
         "location_opinion": f"{out}/opinion_location_count.tsv",
+        "location_opinion_table": f"{out}/by_pair.parquet",
     }
     merged.write.parquet(paths["merged_table"])
     table = spark.read.parquet(paths["merged_table"])
     write_report(table.select(*MERGED_COLUMNS), paths["merged"])
     by_pair = location_opinion_counts(table)
-    by_pair.write.parquet(f"{out}/by_pair.parquet")
-    by_pair = spark.read.parquet(f"{out}/by_pair.parquet")
+    by_pair.write.parquet(paths["location_opinion_table"])
+    by_pair = spark.read.parquet(paths["location_opinion_table"])
     write_report(by_pair, paths["location_opinion"])
     write_report(opinion_counts(by_pair), paths["opinion"])
     write_report(location_counts(by_pair), paths["location"])
