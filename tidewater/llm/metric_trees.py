@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.vector_search import complete_vectors, search_shards
+from tidewater.llm.vector_search import complete_vectors, keep_largest, search_shards
 from tidewater.sources.tables import read_table
 from tidewater.workspace import checkpoint_root
 
@@ -45,18 +45,6 @@ def build_page(ids: np.ndarray, rows: np.ndarray, page_rows: int = PAGE_ROWS) ->
     return page | {"below": below, "rows": pivots, "apart": _away(pivots, pivot), "radii": np.array([p["radius"] for p in below])}
 
 
-def _merged(best: np.ndarray, names: np.ndarray, who: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-    """Put the scores of rows ``ids`` for points ``who`` among each point's best, in place."""
-    k = best.shape[1]
-    points = np.unique(who)
-    who = np.concatenate((np.repeat(points, k), who))
-    scores, ids = np.concatenate((best[points].ravel(), scores)), np.concatenate((names[points].ravel(), ids))
-    order = np.lexsort((ids, -scores, who))
-    starts = np.searchsorted(who[order], points)
-    kept = order[starts[:, None] + np.arange(k)]
-    best[points], names[points] = scores[kept], ids[kept]
-
-
 def best_in_tree(tree: dict, ids: np.ndarray, points: np.ndarray, k: int) -> list[tuple[int, int, float]]:
     """(query id, row id, inner product): each point's ``k`` best rows, its own id left out.
 
@@ -90,7 +78,7 @@ def best_in_tree(tree: dict, ids: np.ndarray, points: np.ndarray, k: int) -> lis
         good = (scores >= best[who, -1:]) & (page["ids"][entries] != ids[who, None])
         at, entry = np.nonzero(good)
         if len(at):
-            _merged(best, names, who[at], scores[at, entry], page["ids"][entries[entry]])
+            keep_largest(best, names, who[at], scores[at, entry], page["ids"][entries[entry]])
     at, place = np.nonzero(np.isfinite(best))
     return list(zip(ids[at].tolist(), names[at, place].tolist(), best[at, place].tolist()))
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.vector_search import complete_vectors, search_shards
+from tidewater.llm.vector_search import complete_vectors, keep_largest, search_shards
 from tidewater.sources.tables import read_table
 from tidewater.workspace import checkpoint_root
 
@@ -45,7 +45,8 @@ def build_tree(ids: np.ndarray, rows: np.ndarray, leaf_rows: int = LEAF_ROWS):
 class _Search:
     def __init__(self, ids: np.ndarray, points: np.ndarray, k: int, relax: float) -> None:
         self.ids, self.points, self.k, self.relax = ids, points, k, relax
-        self.near = np.full((len(ids), k), np.inf)
+        self.lengths = (points * points).sum(axis=1)  # squared
+        self.near = np.full((len(ids), k), -np.inf)  # negated distances, so that the largest are nearest
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def first(self, tree, active: np.ndarray) -> None:
@@ -69,21 +70,21 @@ class _Search:
         away = distances(point[None], self.points[active])[0]
         for low, high, below in sides:
             gap = np.maximum(np.maximum(low - away, away - high), 0.0) - 1e-9
-            kept = active[gap * self.relax <= self.near[active, -1]]
+            kept = active[gap * self.relax <= -self.near[active, -1]]
             if len(kept):
                 self.rest(below, kept)
 
     def _leaf(self, leaf, active: np.ndarray) -> None:
+        """Measure only the pairs that a quick estimate of their distance does not rule out."""
         ids, rows = leaf
-        away = distances(self.points[active], rows)
-        own = np.broadcast_to(ids, away.shape)
-        away[own == self.ids[active, None]] = np.inf
-        known = (self.found[active][:, None, :] == own[:, :, None]).any(axis=2)
-        away[known] = np.inf
-        both, names = np.hstack((self.near[active], away)), np.hstack((self.found[active], own))
-        best = np.lexsort((names, both), axis=1)[:, : self.k]
-        self.near[active] = np.take_along_axis(both, best, 1)
-        self.found[active] = np.take_along_axis(names, best, 1)
+        lengths = self.lengths[active, None] + (rows * rows).sum(axis=1)
+        farther = lengths * (1 - 1e-9) - 2 * (self.points[active] @ rows.T) > self.near[active, -1:] ** 2
+        at, row = np.nonzero(~farther)
+        who, names = active[at], ids[row]
+        new = (names != self.ids[who]) & (self.found[who] != names[:, None]).all(axis=1)
+        who, names, apart = who[new], names[new], self.points[who[new]] - rows[row[new]]
+        if len(who):
+            keep_largest(self.near, self.found, who, -np.sqrt((apart * apart).sum(axis=1)), names)
 
 
 def nearest_in_tree(tree, ids: np.ndarray, points: np.ndarray, k: int, relax: float = 1.0):
@@ -93,7 +94,7 @@ def nearest_in_tree(tree, ids: np.ndarray, points: np.ndarray, k: int, relax: fl
     search.first(tree, everyone)
     search.rest(tree, everyone)
     at, place = np.nonzero(np.isfinite(search.near))
-    return list(zip(ids[at].tolist(), search.found[at, place].tolist(), search.near[at, place].tolist()))
+    return list(zip(ids[at].tolist(), search.found[at, place].tolist(), (-search.near[at, place]).tolist()))
 
 
 def nearest_neighbours(
