@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidewater.workspace import checkpoint_root
 
 IDS = ["conv_id", "call_id"]
+_ENDLESS = 1 << 40  # more steps than any chain has; only cycles get there
 
 
 def _first(rows: DataFrame, *columns: str) -> DataFrame:
@@ -44,24 +45,33 @@ def _not_linked(rows: DataFrame, linked: DataFrame, *columns: str) -> DataFrame:
 def call_levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 without needs, else one more than the highest level needed.
 
-    Each pass settles the calls whose needs are all settled, so there are as many passes as
-    levels.  Calls in or after a cycle get no row.
+    Each pass settles the calls whose needs are all settled.  A need that itself waits for one call
+    only is replaced by that call, with the steps to it, so that the passes of a chain grow with the
+    logarithm of its length.  Calls in or after a cycle get no row.
     """
     checkpoint_root(calls.sparkSession)
     ids = calls.select(*IDS)
     needed = ids.withColumnRenamed("call_id", "need")
-    open_needs = (
-        calls.select(*IDS, F.explode("needs").alias("need")).distinct().join(needed, ["conv_id", "need"], "left_semi").checkpoint()
-    )
-    settled = ids.join(open_needs, IDS, "left_anti").withColumn("level", F.lit(0)).checkpoint()
-    found, level = settled, 0
-    while not settled.isEmpty():
-        level += 1
-        done = settled.select("conv_id", F.col("call_id").alias("need"))
-        left = open_needs.join(done, ["conv_id", "need"], "left_anti").checkpoint()
-        settled = open_needs.select(*IDS).distinct().join(left, IDS, "left_anti").withColumn("level", F.lit(level)).checkpoint()
-        found, open_needs = found.union(settled), left
-    return found
+    known = calls.select(*IDS, F.explode("needs").alias("need")).distinct().join(needed, ["conv_id", "need"], "left_semi")
+    waits = known.groupBy(*IDS).agg(F.collect_list(F.struct("need", F.lit(1).cast("long").alias("steps"))).alias("waits"))
+    none = F.array().cast("array<struct<need:string,steps:bigint>>")
+    state = ids.join(waits, IDS, "left").select(*IDS, F.lit(0).cast("long").alias("level"), F.coalesce("waits", none).alias("waits"))
+    state, before = state.checkpoint(), 0
+    while (settled := state.where("size(waits) = 0").count()) > before:
+        before = settled
+        each = state.select(*IDS, F.col("level").alias("least"), F.inline("waits"))
+        after = state.select("conv_id", F.col("call_id").alias("need"), "level", F.col("waits").alias("next"))
+        alone = F.size("next") == 1
+        further = F.struct(
+            F.when(alone, F.col("next")[0]["need"]).otherwise(F.col("need")).alias("need"),
+            F.least(F.col("steps") + F.when(alone, F.col("next")[0]["steps"]).otherwise(0), F.lit(_ENDLESS)).alias("steps"),
+        )
+        level = F.least(F.max(F.greatest("least", F.col("steps") + F.col("level"))), F.lit(_ENDLESS))
+        moved = each.join(after, ["conv_id", "need"]).groupBy(*IDS).agg(
+            level.alias("level"), F.collect_set(F.when(F.size("next") > 0, further)).alias("waits")
+        )
+        state = state.where("size(waits) = 0").union(moved).checkpoint()
+    return state.where("size(waits) = 0").select(*IDS, F.col("level").cast("int"))
 
 
 def _type_of(value: Column) -> Column:
