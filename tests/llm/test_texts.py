@@ -111,6 +111,15 @@ def test_quality_of_held_out_texts(spark):
     assert all(found[i].predicted == int(i < 60) for i in range(0, 90, 3))
 
 
+def test_quality_learns_from_every_label(spark):
+    n = 30_001
+    docs = spark.range(n).selectExpr("id AS doc_id", "if(id = 4, 'BAD!! BAD!! BAD!!', concat('a plain text of number ', id)) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id != 4) AS quality")  # a single poor document among many
+    weights, cut = quality.fit_ranking(docs, labels)
+    found = quality.score_quality(docs.where("doc_id < 8"), weights, cut, ["doc_id"]).collect()
+    assert {r.doc_id for r in found if not r.predicted} == {4}
+
+
 def test_quality_with_one_label_only(spark):
     docs = rows(spark, ["a text", "another"])
     labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")

@@ -16,16 +16,16 @@ import math
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.shingles import word_hashes
-from tidewater.llm.texts import add_columns, documents, map_rows, sample_of
+from tidewater.llm.texts import add_columns, documents, map_rows
+from tidewater.operators.ids import with_row_ids
 from tidewater.sources.tables import read_table
 from tidewater.workspace import checkpoint_root
 
 CUT_SCORE = 0.3
-LABELLED_ROWS = 20_000  # at most about this many labelled documents are used for learning
 PAIRS_PER_DOCUMENT = 3
 
 _KINDS = np.full(256, 6, np.int64)  # other symbols
@@ -58,16 +58,14 @@ def features(text: str | None) -> np.ndarray:
 
 
 def fit_ranking(
-    docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality",
-    most: int = LABELLED_ROWS,
+    docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality"
 ) -> tuple[list[float], float]:
     """Feature weights and the strength at the cut, learned from documents labelled 1 or 0.
 
-    Uses all labelled documents, or about ``most`` of them chosen by a hash of the key.  If one
-    of the labels is missing, all weights are 0.
+    Uses all labelled documents.  If one of the labels is missing, all weights are 0.
     """
     checkpoint_root(docs.sparkSession)
-    known = sample_of(labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("label")), key, most)
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("label"))
     texts = docs.select(key, text).join(known, key)
 
     def describe(rows):
@@ -82,8 +80,7 @@ def fit_ranking(
     slot = F.pmod(F.xxhash64("k", "draw"), F.lit(count[0])).alias("slot")
     good = rows.where("label = 1").select("k", F.col("f").alias("f1"), draw).select("k", "f1", "draw", slot)
     poor = rows.where("label = 0").select(F.col("f").alias("f0"), F.xxhash64("k").alias("h"))
-    # Of labelled documents there are at most about ``most``, so that one task can number them.
-    poor = poor.select("f0", (F.row_number().over(Window.orderBy("h")) - 1).alias("slot"))
+    poor = with_row_ids(poor, ["h"], "slot", start=0).select("f0", "slot")
     turned = F.pmod(F.xxhash64("k", "draw", F.lit("side")), F.lit(2))
     pairs = good.join(poor, "slot").select(
         turned.cast("double").alias("label"),
@@ -93,9 +90,10 @@ def fit_ranking(
         pairs.select("label", array_to_vector("d").alias("features"))
     )
     weights = model.coefficients.toArray().tolist()
-    at = (count[0] - 0.5) / max(sum(count.values()) - 1, 1)
-    cut = rows.select(strength(F.col("f"), weights).alias("s")).agg(F.percentile("s", F.lit(min(at, 1.0)))).first()[0]
-    return weights, cut
+    # The cut lies halfway between the last poor and the first good place.
+    ranked = with_row_ids(rows.select(strength(F.col("f"), weights).alias("s")), ["s"], "place", start=0)
+    beside = ranked.where(F.col("place").isin(count[0] - 1, count[0]))
+    return weights, beside.agg(F.avg("s")).first()[0]
 
 
 def strength(described: Column, weights: list[float]) -> Column:

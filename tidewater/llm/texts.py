@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,10 +72,3 @@ def add_columns(
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-
-def sample_of(df: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows of ``df`` chosen by a hash of ``key``; all rows if there are no more."""
-    n = df.count()
-    share = F.lit(most / n if n else 1.0)
-    return df if n <= most else df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < share * (1 << 30))
