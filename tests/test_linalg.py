@@ -38,3 +38,11 @@ def test_singular_values_match_numpy(spark):
     _, s_np, vt = np.linalg.svd(dense, full_matrices=False)
     assert np.allclose(s, s_np[:3], rtol=1e-8)
     _close_up_to_sign(v, vt[:3].T, tol=1e-6)
+
+
+def test_singular_values_of_a_matrix_of_lower_rank(spark):
+    cells = [(i, j, float((i + 1) * (j + 1) if j < 3 else i % 2)) for i in range(6) for j in range(5)]
+    dense = np.array([c[2] for c in cells]).reshape(6, 5)
+    rows = sparse_rows(spark.createDataFrame(cells, "doc long, index int, weight double"))
+    s, v = singular_values(rows, 5, 3)
+    assert v.shape == (5, 3) and np.allclose(s, np.linalg.svd(dense)[1][:3], atol=1e-5)
