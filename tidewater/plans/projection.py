@@ -33,9 +33,9 @@ SAMPLE_SEED = 42
 def corpus_features(corpus: DataFrame):
     """Numbered rows, long-form unit TF-IDF with term indices, and the matrix shape."""
     rows = numbered(corpus)
-    counts = corpus_counts(rows)
+    counts = corpus_counts(rows).checkpoint()
     n = rows.count()
-    weights = unit_tfidf(counts, "doc", counts.select("doc", "term"), n)
+    weights = unit_tfidf(counts, "doc", counts.select("doc", "term"), n).checkpoint()
     terms = with_row_ids(weights.select("term").distinct(), ["term"], id_col="index", start=0)
     d = terms.count()
     indexed = weights.join(terms, on="term").select("doc", "index", "weight")
