@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from tidewater.llm.source_divergence import audit_sources, price_pairs
+from tidewater.llm.source_divergence import audit_sources, count_terms, price_pairs
 
 
 def divergence(p, q):
@@ -68,3 +68,10 @@ def test_quadtree_prices_equal_a_full_matrix():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "lang string, source string, text string")
     assert audit_sources(docs).count() == 0
+
+
+def test_counts_of_a_term_meet_in_one_shuffle(spark):
+    docs = spark.createDataFrame([("en", "one", "a b"), ("en", "two", "a")], "lang string, source string, text string")
+    by_term = count_terms(docs).groupBy("lang", "term").sum("n")
+    assert {tuple(r) for r in by_term.collect()} == {("en", "a", 2), ("en", "b", 1)}
+    assert by_term._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1

@@ -43,9 +43,9 @@ def count_terms(docs: DataFrame) -> DataFrame:
         groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
         for lang, source, text in rows:
             n, docs = groups.setdefault((lang, source), (Counter(), Counter()))
-            found = Counter(text.encode().translate(_LETTERS).split())
+            found = text.encode().translate(_LETTERS).split()
             n.update(found)
-            docs.update(found.keys())
+            docs.update(set(found))
             if len(n) > _HELD_TERMS:
                 yield from _counted({(lang, source): groups.pop((lang, source))})
             elif len(groups) > 1 and sum(len(held) for held, _ in groups.values()) > 2 * _HELD_TERMS:
@@ -55,7 +55,9 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     parts = map_rows(texts, count, "lang string, source string, term string, n long, docs long", 20_000)
-    return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Each task has counted its rows already.  All counts of a language's term meet in one task.
+    met = parts.repartition("lang", "term")
+    return met.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def _counted(groups):
@@ -131,10 +133,11 @@ def audit_sources(docs: DataFrame, block_terms: int = BLOCK_TERMS, term_ranks: i
     with their divergence from the language's share.
     """
     checkpoint_root(docs.sparkSession)
-    counts = count_terms(docs).checkpoint()
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("docs").alias("docs"))
-    kept = kept.where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs").checkpoint()
-    cells = counts.drop("docs").join(kept, ["lang", "term"])
+    by_term = count_terms(docs).groupBy("lang", "term").agg(
+        F.sum("n").alias("total"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("found")
+    )
+    kept = by_term.where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs").checkpoint()
+    cells = kept.select("lang", "term", "total", F.inline("found"))
 
     languages = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("total").alias("all_terms"))
     used = cells.groupBy("lang", "source").agg(F.sum("n").alias("used"))
