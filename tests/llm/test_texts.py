@@ -203,3 +203,14 @@ def test_best_fit_places_every_rank_once():
             assert not used & spots and max(s for _, s in spots) < 10
             used |= spots
     assert len(used) == sum(a * b for a, b in counts.items())
+
+
+def test_whole_texts_are_not_shuffled_to_their_labels(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, None), (3, "no label")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, None), (4, 1)], "doc_id long, quality int")
+    found = quality.labelled_features(docs, labels, "text", "doc_id", "quality")
+    assert {(r.k, r.label): r.f for r in found.collect()} == {
+        ("1", 1): quality.features("a text").tolist(), ("2", 0): quality.features(None).tolist()
+    }
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("MapInArrow")  # described below the join

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.shingles import word_hashes
-from tidewater.llm.texts import add_columns, documents, map_rows
+from tidewater.llm.texts import add_columns, documents
 from tidewater.operators.ids import with_row_ids
 from tidewater.sources.tables import read_table
 from tidewater.workspace import checkpoint_root
@@ -57,6 +57,16 @@ def features(text: str | None) -> np.ndarray:
     return out
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame, text: str, key: str, label: str) -> DataFrame:
+    """(k, label, f): the features of every document labelled 1 or 0, with its key as text.
+
+    Features meet the labels, since they take far less room than whole texts.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("label"))
+    described = add_columns(docs, text, lambda texts: ((features(t).tolist(),) for t in texts), "f array<double>", [key])
+    return described.join(known.hint("merge"), key).select(F.col(key).cast("string").alias("k"), "label", "f")
+
+
 def fit_ranking(
     docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality"
 ) -> tuple[list[float], float]:
@@ -65,14 +75,7 @@ def fit_ranking(
     Uses all labelled documents.  If one of the labels is missing, all weights are 0.
     """
     checkpoint_root(docs.sparkSession)
-    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("label"))
-    texts = docs.select(key, text).join(known, key)
-
-    def describe(rows):
-        for k, content, good in rows:
-            yield str(k), good, features(content).tolist()
-
-    rows = map_rows(texts.select(key, text, "label"), describe, "k string, label int, f array<double>").checkpoint()
+    rows = labelled_features(docs, labels, text, key, label).checkpoint()
     count = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(count) < 2:
         return [0.0] * 69, 0.0
