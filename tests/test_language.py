@@ -95,3 +95,10 @@ def test_folds_of_a_class_differ_by_one_row_at_most(spark):
     counts = _with_folds(rows, 3, 1).groupBy("lang", "fold").count().collect()
     sizes = {lang: sorted(r["count"] for r in counts if r["lang"] == lang) for lang in ("de", "en")}
     assert sizes == {"de": [10, 10, 11], "en": [23, 23, 23]}
+
+
+def test_terms_are_counted_within_their_row(spark):
+    rows = spark.createDataFrame([(1, "Été été nu"), (2, None), (3, "a nu")], "doc long, text string")
+    found = la.corpus_counts(rows)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "nu", 1), (1, "été", 2), (3, "nu", 1)]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()

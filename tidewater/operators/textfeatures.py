@@ -3,9 +3,9 @@
 Long form keeps every step relational and distributed: term statistics are grouped
 aggregates (computed partially per task, so a very common term is summed inside each
 task before it is shuffled), and weights reach the documents through joins on the
-term.  The term-statistics side is bounded by the vocabulary and is broadcast when
-adaptive execution measures it small; otherwise the join stays a shuffle join whose
-hot terms are split by adaptive skew handling.
+term.  The term-statistics side is bounded by the vocabulary and is broadcast up to a
+checked number of terms; otherwise the join stays a shuffle join whose hot terms are
+split by adaptive skew handling.
 
 Documents are identified by a ``doc`` column the caller provides (a row id when rows
 repeat).
@@ -83,7 +83,7 @@ def unit_tfidf(
     """
     dfs = fit_docs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = dfs.select("term", (smoothed_idf(n_fit) + F.lit(1.0)).alias("idf"))
-    raw = counts.join(idf, on="term", how="inner").select(
+    raw = counts.join(bounded_broadcast(idf), on="term", how="inner").select(
         doc, "term", (F.col("tf") * F.col("idf")).alias("raw")
     )
     norm = raw.groupBy(doc).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"))
