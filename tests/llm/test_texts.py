@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm import byte_bpe, language_id, ngram_join, packing, quality, secret_scan
+from tidewater.llm import byte_bpe, components, language_id, ngram_join, packing, quality, secret_scan
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -100,6 +100,45 @@ def test_ngram_join_of_no_rows(spark):
     assert ngram_join.link_documents(rows(spark, ["x"]).where("false")).count() == 0
 
 
+def test_ngram_join_broadcasts_no_single_texts(spark, monkeypatch):
+    sent = []
+    mark = ngram_join.bounded_broadcast
+    monkeypatch.setattr(ngram_join, "bounded_broadcast", lambda df: sent.append(df.count()) or mark(df))
+    texts = [prose("en", i) for i in range(30)] + [prose("en", 0), None, ""]
+    found = {r.doc_id: r.component_id for r in ngram_join.link_documents(rows(spark, texts)).collect()}
+    assert found == {i: i for i in range(33)} | {30: 0}
+    assert max(sent) == 1
+
+
+def test_components_of_stars_and_chains(spark):
+    stars, chain = [(9, 1), (8, 1), (7, 2)], [(i + 1, i) for i in range(20, 40)]
+    held = [spark.createDataFrame(x, "a long, b long") for x in (stars, stars + chain)]
+    assert [components._all_stars(x) for x in held] == [True, False]
+    assert {tuple(r) for r in components.connected_components(held[1]).collect()} == {
+        (1, 1), (8, 1), (9, 1), (2, 2), (7, 2), *((i, 20) for i in range(20, 41))
+    }
+
+
+def test_ranking_passes_run_few_tasks(spark, monkeypatch):
+    parts = []
+    fit = quality.LogisticRegression.fit
+    monkeypatch.setattr(
+        quality.LogisticRegression, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df)
+    )
+    docs = rows(spark, [prose("en", i) if i % 2 else "x " * 40 for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    held = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in held}
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        quality.fit_ranking(docs, labels)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert parts == [spark.sparkContext.defaultParallelism]
+
+
 def test_quality_of_held_out_texts(spark):
     good = [prose("en", i) + "." for i in range(60)]
     poor = [" ".join(w.upper() + "!!" for w in prose("en", i).split()) for i in range(30)]

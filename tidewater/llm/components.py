@@ -15,21 +15,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of passes grows with the logarithm of the longest chain.
     """
     now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
-    state = _summary(now)
-    while True:
+    while not _all_stars(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         now = smaller.union(lowest.select("a", F.col("m").alias("b"))).where("a != b").distinct().checkpoint()
-        before, state = state, _summary(now)
-        if state == before:
-            break
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def _summary(edges: DataFrame) -> tuple:
-    """Number of edges and a sum of their hashes, equal only for equal edges."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every larger node ``a`` has one edge only, to a node without smaller neighbours."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return seen.where("up > 1 or (up = 1 and least = 0)").isEmpty()

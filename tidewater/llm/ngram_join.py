@@ -195,12 +195,17 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     classes = rows.where("n > 0").groupBy("class", "grp", "n").agg(
-        F.min("id").alias("id"), F.first("parity").alias("parity")
+        F.min("id").alias("id"), F.first("parity").alias("parity"), F.count(F.lit(1)).alias("copies")
     ).checkpoint()
+    # Most groups are a single row, which leads itself; only the others are sent to every task.
     lead = F.min(F.struct("class", "id")).alias("lead")
-    groups = classes.groupBy("grp").agg(lead, F.count(F.lit(1)).alias("members")).select("grp", "lead.*", "members").checkpoint()
-    led = rows.join(bounded_broadcast(groups), ["grp", "class", "id"])
-    heads = led.select("grp", "n", "class", F.when(F.col("members") == 1, F.col("bits")).alias("bits")).dropDuplicates(["grp"]).checkpoint()
+    groups = classes.groupBy("grp").agg(lead, F.count(F.lit(1)).alias("members"), F.sum("copies").alias("copies"))
+    groups = groups.where("copies > 1").select("grp", "lead", "members").checkpoint()
+    led = rows.where("n > 0 and id is not null").join(bounded_broadcast(groups), "grp", "left").where(
+        "members is null or (class = lead.class and id = lead.id)"
+    )
+    bits = F.when(F.coalesce("members", F.lit(1)) == 1, F.col("bits")).alias("bits")
+    heads = led.select("grp", "n", "class", bits).dropDuplicates(["grp"]).checkpoint()
 
     entries = F.transform(
         "prefix", lambda x, i: F.struct(x.alias("shingle"), i.alias("place"), F.get("prefix", i - 1).alias("before"))
@@ -216,7 +221,7 @@ def link_documents(docs: DataFrame, threshold: int = 85, width: int = 4, text: s
     fields = ("grp", "n", "class", "bits")
     near = near.join(_side(heads, 1, *fields), "grp1").join(_side(heads, 2, *fields), "grp2").where(_may_link(threshold, _bits_apart()))
     members = classes.select(F.col("grp").alias("grp1"), F.col("class").alias("class1"))
-    leads = groups.where("members > 1").select(F.col("grp").alias("grp1"), F.col("class").alias("class2"))
+    leads = groups.where("members > 1").select(F.col("grp").alias("grp1"), F.col("lead.class").alias("class2"))
     stars = near.select("grp1", "class2").union(leads).join(members, "grp1").where("class1 != class2").select("class1", "class2")
     joined = connected_components(_verified(stars, classes, texts, threshold, width))
 

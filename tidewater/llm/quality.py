@@ -27,6 +27,7 @@ from tidewater.workspace import checkpoint_root
 
 CUT_SCORE = 0.3
 PAIRS_PER_DOCUMENT = 3
+PAIRS_PER_TASK = 50_000
 
 _KINDS = np.full(256, 6, np.int64)  # other symbols
 _KINDS[[9, 32]] = 0
@@ -89,8 +90,10 @@ def fit_ranking(
         turned.cast("double").alias("label"),
         F.zip_with("f1", "f0", lambda a, b: (a - b) * (turned * 2 - 1)).alias("d"),
     )
+    # Every pass of the solver runs a task for each partition, so there are no more than the pairs need.
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-PAIRS_PER_DOCUMENT * count[1] // PAIRS_PER_TASK))
     model = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60).fit(
-        pairs.select("label", array_to_vector("d").alias("features"))
+        pairs.select("label", array_to_vector("d").alias("features")).coalesce(parts)
     )
     weights = model.coefficients.toArray().tolist()
     # The cut lies halfway between the last poor and the first good place.
